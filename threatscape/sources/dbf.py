@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatscape.functions import parse_number
 from threatscape.session import ship_package
 from threatscape.sources.exports import RANGE_COLUMNS
 
@@ -56,6 +55,8 @@ FIELD_SOURCES = {
 }
 NAME_FIELD = "sci_name"
 NUMERIC_TYPES = ("N", "F")
+# A plain decimal or exponent number, as numeric fields store them.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DEFAULT_CHUNK_RECORDS = 20_000
 
 HEADER_SCHEMA = T.StructType([
@@ -203,14 +204,9 @@ def _numeric_text(text: Column) -> Column:
     return F.regexp_replace(text, "^[ \\x00*]+|[ \\x00*]+$", "")
 
 
-def _numeric_value(text: Column) -> Column:
-    t = _numeric_text(text)
-    return F.when(t == "", F.lit(None).cast("double")).otherwise(parse_number(F.regexp_replace(t, ",", ".")))
-
-
 def _numeric_bad(text: Column) -> Column:
     t = _numeric_text(text)
-    return (t != "") & (F.lower(t) != "nan") & parse_number(F.regexp_replace(t, ",", ".")).isNull()
+    return (t != "") & ~t.rlike(NUMBER_PATTERN) & (F.lower(t) != "nan")
 
 
 def _logical_value(text: Column) -> Column:
@@ -221,17 +217,17 @@ def _logical_value(text: Column) -> Column:
 
 
 def _decode_column(rec: Column, layout: Column, out_type: str) -> Column:
+    """One conformed column from a record; an absent field gives null.
+
+    Numbers parse from the trimmed field text (blank gives null); logical fields
+    become 'true'/'false'; other text keeps its leading spaces and loses trailing
+    spaces and NULs.
+    """
     text = _raw_text(rec, layout["offset"], layout["length"])
-    ftype = layout["type"]
     if out_type == "double":
-        value = (F.when(ftype.isin(*NUMERIC_TYPES), _numeric_value(text))
-                 .when(ftype == "L", F.lit(None).cast("double"))
-                 .otherwise(parse_number(_char_value(text))))
-    else:
-        value = (F.when(ftype == "L", _logical_value(text))
-                 .when(ftype.isin(*NUMERIC_TYPES), _numeric_value(text).cast("string"))
-                 .otherwise(_char_value(text)))
-    return F.when(layout["offset"].isNull(), F.lit(None).cast(out_type)).otherwise(value)
+        t = _numeric_text(text)
+        return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    return F.when(layout["type"] == "L", _logical_value(text)).otherwise(_char_value(text))
 
 
 def decoded_records(layouts: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECORDS) -> DataFrame:
