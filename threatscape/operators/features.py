@@ -89,3 +89,16 @@ def with_spread(agg: DataFrame) -> DataFrame:
             .withColumn("gbif_lon_range", F.col("lon_max") - F.col("lon_min"))
             .withColumn("gbif_geo_spread", F.col("gbif_lat_range") * F.col("gbif_lon_range"))
             .select(*OCCURRENCE_FEATURE_COLUMNS))
+
+
+def occurrence_features_sql(sightings_sql: str) -> str:
+    """The occurrence aggregation in portable SQL over a query of sightings."""
+    return (
+        "SELECT scientific_name_clean, CAST(count(*) AS BIGINT) AS gbif_occurrence_count, "
+        "CAST(count(DISTINCT country) AS BIGINT) AS gbif_country_count, "
+        "min(latitude) AS lat_min, max(latitude) AS lat_max, min(longitude) AS lon_min, "
+        "max(longitude) AS lon_max, max(latitude) - min(latitude) AS gbif_lat_range, "
+        "max(longitude) - min(longitude) AS gbif_lon_range, "
+        "(max(latitude) - min(latitude)) * (max(longitude) - min(longitude)) AS gbif_geo_spread "
+        f"FROM ({sightings_sql}) s GROUP BY scientific_name_clean"
+    )

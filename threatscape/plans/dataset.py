@@ -25,6 +25,7 @@ from threatscape.operators.features import (
     OCCURRENCE_FEATURE_COLUMNS,
     RANGE_FEATURE_COLUMNS,
     occurrence_features,
+    occurrence_features_sql,
     range_features,
     with_species_key,
 )
@@ -32,6 +33,8 @@ from threatscape.plans.catalog import Workspace, is_current, mark_current, works
 from threatscape.sources.csv_export import read_csv, write_csv
 from threatscape.sources.dbf import ingest_range_files, range_file_report
 from threatscape.sources.exports import (
+    ASSESSMENTS_WITH_KEY_SQL,
+    OCCURRENCE_SIGHTINGS_SQL,
     RANGE_COLUMNS,
     conform_range_table,
     load_assessments,
@@ -296,3 +299,9 @@ def coverage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the jobs whose inputs SQL can read directly.
+LOAD_ASSESSMENTS_SQL = ASSESSMENTS_WITH_KEY_SQL
+LOAD_OCCURRENCES_SQL = OCCURRENCE_SIGHTINGS_SQL
+OCCURRENCE_FEATURES_SQL = occurrence_features_sql(OCCURRENCE_SIGHTINGS_SQL)

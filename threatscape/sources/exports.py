@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatscape.functions import missing_to_null, normalize_key, parse_number
+from threatscape.functions import MISSING_TOKENS, missing_to_null, normalize_key, parse_number
 from threatscape.sources.tables import ASSESSMENTS_SCHEMA, normalize_headers
 
 # Candidate columns for each occurrence role; the first one present wins.
@@ -129,3 +129,45 @@ def conform_range_table(raw: DataFrame, source_name: str) -> DataFrame:
         text = texts[0] if len(texts) == 1 else F.coalesce(*texts)
         cols.append((parse_number(text) if typ == "double" else text).alias(name))
     return df.select(*cols)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same rules in portable SQL (DuckDB dialect) over the raw tables, used to
+# check the Spark readers.  Unicode white space is spelled out because RE2's \s
+# is ASCII only.
+_SQL_SPACE = (r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+              r"\x{0085}\x{001C}-\x{001F}]")
+_SQL_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def _sql_missing(c: str) -> str:
+    return f"CASE WHEN {c} = '' OR {c} IN ({_SQL_TOKENS}) THEN NULL ELSE {c} END"
+
+
+def _sql_strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
+
+
+def _sql_number(c: str) -> str:
+    t = _sql_strip(c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN CAST({t} AS DOUBLE) "
+            f"WHEN regexp_full_match(lower({t}), '[+-]?(inf|infinity)') "
+            f"THEN CASE WHEN starts_with({t}, '-') THEN -'Infinity'::DOUBLE ELSE 'Infinity'::DOUBLE END END")
+
+
+ASSESSMENTS_WITH_KEY_SQL = (
+    "SELECT "
+    + ", ".join(_sql_missing(f.name) + f" AS {f.name}" if f.dataType.simpleString() == "string" else f.name
+                for f in ASSESSMENTS_SCHEMA.fields)
+    + ", lower(" + _sql_strip(_sql_missing("scientific_name")) + ") AS scientific_name_clean FROM assessments"
+)
+
+OCCURRENCE_SIGHTINGS_SQL = (
+    "SELECT * FROM (SELECT gbifID AS gbifid, "
+    f"lower({_sql_strip(_sql_missing('species'))}) AS scientific_name_clean, "
+    f"{_sql_number(_sql_missing('decimalLatitude'))} AS latitude, "
+    f"{_sql_number(_sql_missing('decimalLongitude'))} AS longitude, "
+    f"{_sql_missing('countryCode')} AS country FROM occurrences) s "
+    "WHERE scientific_name_clean IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
+)
