@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatscape.functions import STATUS_CODES, one_decimal, status_label, threatened_status
+from threatscape.functions import STATUS_CODES, one_decimal, status_label, strip_space, threatened_status
 from threatscape.operators.grouping import (
     UNKNOWN,
     group_rates,
@@ -211,7 +211,7 @@ def taxonomy_options(rows: DataFrame) -> DataFrame:
 def search_names(rows: DataFrame, queries: DataFrame, k: int = 30) -> DataFrame:
     hits = search(rows, queries, "assessment_id", ["scientific_name", "main_common_name"], k=k)
     common = F.col("main_common_name")
-    has_common = common.isNotNull() & (F.trim(common) != "")
+    has_common = common.isNotNull() & (strip_space(common) != "")
     label = F.concat(F.coalesce("scientific_name", F.lit("")),
                      F.when(has_common, F.concat(F.lit(" — "), common)).otherwise(F.lit("")))
     return (hits.join(rows.select("assessment_id", "scientific_name", "main_common_name"), "assessment_id")

@@ -8,9 +8,11 @@ survive the round trip.  Reading back uses the table's own schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_EMPTY_MARK = "\u0000"
 
 _OPTIONS = {
     "header": "true",
@@ -18,7 +20,6 @@ _OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
@@ -27,6 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV part files with a header, replacing an earlier export."""
     (df.write.mode("overwrite")
      .options(**_OPTIONS)
+     .option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false")
@@ -34,9 +36,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export written by ``write_csv`` with its declared schema."""
-    return (spark.read.options(**_OPTIONS)
-            .option("multiLine", "true")
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    """Read an export written by ``write_csv`` with its declared schema.
+
+    A quoted empty field is read as a NUL marker and turned back into '', so
+    empty text and null stay apart (an unquoted empty field is null).
+    """
+    raw = (spark.read.options(**_OPTIONS)
+           .option("emptyValue", _EMPTY_MARK)
+           .option("multiLine", "true")
+           .option("mode", "FAILFAST")
+           .schema(schema)
+           .csv(path))
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return raw.select(*cols)
