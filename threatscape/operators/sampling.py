@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLIT_BUCKETS = 1024
+# Rows numbered together at most, per (label, bucket), when the bucket count grows.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def seeded_hash(key: str | Column, seed: int) -> Column:
@@ -53,17 +55,21 @@ def split_quotas(counts: dict[int, int], test_fraction: float = 0.2) -> dict[int
 
 
 def stratified_split(df: DataFrame, key: str, label: str = "threatened", test_fraction: float = 0.2,
-                     seed: int = 42, buckets: int = SPLIT_BUCKETS) -> DataFrame:
+                     seed: int = 42, buckets: int | None = None) -> DataFrame:
     """Adds ``is_test``: an exact-quota, label-preserving split fixed by ``seed``.
 
     Within each label, rows are ordered by a seeded hash of ``key``; the first
     ``test_quota`` rows are the test rows.  Ranks are computed without a window
     over a whole label: rows fall into hash-range buckets, a small table of
     bucket sizes gives each bucket's offset, and rows are numbered only within
-    their (label, bucket).
+    their (label, bucket).  The bucket count (a power of two) grows with the row
+    count so that no (label, bucket) holds more than about a million rows.
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = split_quotas(counts, test_fraction)
+    if buckets is None:
+        need = max(SPLIT_BUCKETS, -(-sum(counts.values()) // ROWS_PER_BUCKET))
+        buckets = 1 << (need - 1).bit_length()
     h = seeded_hash(key, seed)
     # Bucket by the top bits of the hash (sign bit flipped) so bucket order
     # agrees with signed hash order.

@@ -17,6 +17,7 @@ sort-merges, and the second join reuses the partitioning of the first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from threatscape.operators.features import (
 )
 from threatscape.plans.catalog import Workspace, is_current, mark_current, workspace
 from threatscape.sources.csv_export import read_csv, write_csv
-from threatscape.sources.dbf import ingest_range_files, range_file_report
+from threatscape.sources.dbf import decode_range_files, ingest_range_files, range_file_report, split_decoded
 from threatscape.sources.exports import (
     ASSESSMENTS_WITH_KEY_SQL,
     OCCURRENCE_SIGHTINGS_SQL,
@@ -88,17 +89,19 @@ DATASET_COLUMNS = (
 
 # --------------------------------------------------------------------------- stages
 
-def range_records_from(files: DataFrame | None, basins: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def range_records_from(files: DataFrame | None, basins: DataFrame | None,
+                       decoded: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Bag union of decoded range files and the basin table, with the species key.
 
-    Returns ``(records, rejects)``.  Either source may be absent.
+    Returns ``(records, rejects)``.  Either source may be absent.  ``decoded``
+    may carry an already decoded (and persisted) ``decode_range_files`` result.
     """
     spark = (files if files is not None else basins).sparkSession
     columns = [n for n, _ in RANGE_COLUMNS]
     parts, rejects = [], None
     if files is not None:
-        decoded, rejects = ingest_range_files(files)
-        parts.append(decoded.select(*columns))
+        records, rejects = split_decoded(*(decoded or decode_range_files(files)))
+        parts.append(records.select(*columns))
     if basins is not None:
         parts.append(conform_range_table(basins, BASIN_SOURCE))
     if not parts:
@@ -168,9 +171,16 @@ def publish_range_records(spark: SparkSession, data_dir: str) -> Workspace:
     ws = workspace(spark, data_dir)
     if not is_current(spark, ws, "range_records"):
         _, files, basins, _ = _sources(spark, data_dir)
-        records, rejects = range_records_from(files, basins)
+        decoded = None
+        if files is not None:
+            # Records and rejects both derive from one decode pass.
+            found, bad_headers = decode_range_files(files)
+            decoded = (found.persist(StorageLevel.MEMORY_AND_DISK), bad_headers)
+        records, rejects = range_records_from(files, basins, decoded)
         records.write.mode("overwrite").parquet(ws.range_records)
         rejects.write.mode("overwrite").parquet(ws.range_rejects)
+        if decoded is not None:
+            decoded[0].unpersist()
         mark_current(spark, ws, "range_records")
     return ws
 

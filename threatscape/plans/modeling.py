@@ -51,6 +51,8 @@ LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
 FOREST = dict(numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="sqrt",
               impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=SEED)
+# Execution settings only: more tree nodes are split per pass over the data.
+FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
 
 MODEL_NAMES = ("Majority Baseline", "Logistic Regression", "Random Forest")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -137,7 +139,8 @@ def fit_logistic(train: DataFrame) -> PipelineModel:
 
 def fit_forest(train: DataFrame) -> PipelineModel:
     weighted = with_weights(train)
-    clf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", **FOREST)
+    clf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", **FOREST,
+                                 **FOREST_EXECUTION)
     return Pipeline(stages=feature_stages(train) + [clf]).fit(weighted)
 
 

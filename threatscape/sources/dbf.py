@@ -57,7 +57,7 @@ NAME_FIELD = "sci_name"
 NUMERIC_TYPES = ("N", "F")
 # A plain decimal or exponent number, as numeric fields store them.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DEFAULT_CHUNK_RECORDS = 20_000
+DEFAULT_CHUNK_RECORDS = 4096
 
 HEADER_SCHEMA = T.StructType([
     T.StructField("ok", T.BooleanType()),
@@ -197,11 +197,11 @@ def _raw_text(rec: Column, offset: Column, length: Column) -> Column:
 
 
 def _char_value(text: Column) -> Column:
-    return F.regexp_replace(text, "[ \\x00]+$", "")
+    return F.rtrim(text, F.lit(" \u0000"))
 
 
 def _numeric_text(text: Column) -> Column:
-    return F.regexp_replace(text, "^[ \\x00*]+|[ \\x00*]+$", "")
+    return F.trim(text, F.lit(" \u0000*"))
 
 
 def _numeric_bad(text: Column) -> Column:
@@ -283,6 +283,22 @@ def decoded_records(layouts: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECOR
     return records.select("path", *cols, bad.alias("bad"))
 
 
+def decode_range_files(files: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECORDS):
+    """``(decoded, header_rejects)``: all live records of header-valid files with a
+    per-record ``bad`` flag, and the files whose header is unusable."""
+    layouts = file_layouts(files)
+    return decoded_records(layouts, chunk_records), header_rejects(layouts)
+
+
+def split_decoded(decoded: DataFrame, rejected_headers: DataFrame):
+    """``(records, rejects)``: a file with any unparseable number is rejected whole."""
+    failing = decoded.where("bad").groupBy("path").agg(F.count(F.lit(1)).alias("n_bad"))
+    records = decoded.join(failing.select("path"), "path", "left_anti").drop("bad")
+    rejects = rejected_headers.unionByName(
+        failing.select("path", F.format_string("%d records with an unparseable number", "n_bad").alias("reason")))
+    return records, rejects
+
+
 def ingest_range_files(files: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECORDS):
     """Decode the ``.dbf`` files of a range-map tree.
 
@@ -291,13 +307,7 @@ def ingest_range_files(files: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECO
     SCI_NAME field; ``rejects`` holds (path, reason) for every other ``.dbf``
     file.  A file stored under two paths is decoded under each.
     """
-    layouts = file_layouts(files)
-    decoded = decoded_records(layouts, chunk_records)
-    failing = decoded.where("bad").groupBy("path").agg(F.count(F.lit(1)).alias("n_bad"))
-    records = decoded.join(failing.select("path"), "path", "left_anti").drop("bad")
-    rejects = header_rejects(layouts).unionByName(
-        failing.select("path", F.format_string("%d records with an unparseable number", "n_bad").alias("reason")))
-    return records, rejects
+    return split_decoded(*decode_range_files(files, chunk_records))
 
 
 def range_file_report(records: DataFrame) -> DataFrame:
