@@ -60,9 +60,14 @@ def load_assessments(raw: DataFrame) -> DataFrame:
     cols = []
     for field in ASSESSMENTS_SCHEMA.fields:
         if field.name in df.columns:
-            c = F.col(field.name).cast(field.dataType)
+            source_type = df.schema[field.name].dataType.simpleString()
             if field.dataType.simpleString() == "string":
-                c = missing_to_null(c)
+                c = missing_to_null(F.col(field.name).cast("string"))
+            elif source_type == "string":
+                # Text exports: missing tokens first, then a cast that gives null on bad input.
+                c = missing_to_null(F.col(field.name)).try_cast(field.dataType)
+            else:
+                c = F.col(field.name).cast(field.dataType)
         else:
             c = F.lit(None).cast(field.dataType)
         cols.append(c.alias(field.name))
