@@ -73,3 +73,21 @@ def test_ingest_matches_plain_decoder(spark):
     assert report == {"tree/a/GOOD.dbf": 3, "tree/backup/GOOD.dbf": 3, "tree/a/LOGICAL.dbf": 2}
     lengths = records.where(F.col("source_file") == "LOGICAL.dbf").select("range_length", "terrestria").collect()
     assert sorted(((r.range_length, r.terrestria) for r in lengths), key=repr) == [(7.0, "false"), (None, "true")]
+
+
+def test_read_range_tree(spark):
+    import os
+    import tempfile
+
+    from threatscape.sources.dbf import read_range_tree
+
+    root = tempfile.mkdtemp(prefix="tree-")
+    for rel, data in [("BIRDS/a.dbf", make_dbf(FIELDS, GOOD)), ("backup/a.dbf", make_dbf(FIELDS, GOOD)),
+                      ("BIRDS/a.prj", b"GEOGCS")]:
+        os.makedirs(os.path.join(root, os.path.dirname(rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(data)
+    tree = read_range_tree(spark, root)
+    assert sorted(r.path for r in tree.collect()) == ["BIRDS/a.dbf", "BIRDS/a.prj", "backup/a.dbf"]
+    records, rejects = ingest_range_files(tree)
+    assert records.count() == 8 and rejects.count() == 0

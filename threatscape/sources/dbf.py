@@ -147,21 +147,14 @@ def _byte(content: Column, pos: int) -> Column:
 
 def read_range_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as (path relative to root, modified, size_bytes, content)."""
-    raw = (spark.read.format("binaryFile")
-           .option("recursiveFileLookup", "true")
-           .load(root))
-    prefix = root.rstrip("/") + "/"
-    return raw.select(
-        F.regexp_replace(F.col("path"), r"^[a-z]+:", "").alias("abs_path"),
-        F.col("modificationTime").alias("modified"),
-        F.col("length").alias("size_bytes"),
-        F.col("content"),
-    ).select(
-        F.when(F.col("abs_path").startswith(prefix.split(":", 1)[-1]),
-               F.expr(f"substring(abs_path, {len(prefix.split(':', 1)[-1]) + 1})"))
-        .otherwise(F.col("abs_path")).alias("path"),
-        "modified", "size_bytes", "content",
-    )
+    from urllib.parse import urlparse
+
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    # binaryFile reports qualified paths (scheme and authority); keep the part below root.
+    root_path = (urlparse(root).path if "://" in root else root.split(":", 1)[-1]).rstrip("/")
+    relative = F.regexp_extract(F.col("path"), "\\Q" + root_path + "\\E/(.*)$", 1)
+    return raw.select(relative.alias("path"), F.col("modificationTime").alias("modified"),
+                      F.col("length").alias("size_bytes"), "content")
 
 
 def dbf_candidates(files: DataFrame) -> DataFrame:
