@@ -136,3 +136,61 @@ def test_occurrence_features_match_python(spark, data_root, folder):
                                      r.gbif_geo_spread)
            for r in dataset.occurrence_features_job(spark, small_dir).collect()}
     assert got == want
+
+
+def python_features(data_dir):
+    records = []
+    for f in pq.read_table(os.path.join(data_dir, "range_files.parquet")).to_pylist():
+        if f["path"].endswith(".dbf"):
+            records += dbf_rows(f["content"]) or []
+    for b in pq.read_table(os.path.join(data_dir, "range_basins.parquet")).to_pylist():
+        row = {ALIASES.get(k, k): (missing(v) if isinstance(v, str) else v) for k, v in b.items()}
+        for c in ("range_area", "range_length", "yrcompiled"):
+            row[c] = number(row.get(c))
+        records.append(row)
+    groups = defaultdict(list)
+    for r in records:
+        k = key(r.get("scientific_name"))
+        if k is not None:
+            groups[k].append(r)
+    out = {}
+    for k, rows in groups.items():
+        years = [r["yrcompiled"] for r in rows if r.get("yrcompiled") is not None]
+        out[k] = {"category": mode(r.get("category") for r in rows),
+                  "class": mode(r.get("class_name") for r in rows),
+                  "area": sum(r["range_area"] for r in rows if r.get("range_area") is not None),
+                  "n": len(rows), "marine": max(flag(r.get("marine")) for r in rows),
+                  "year": max(years) if years else None}
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dataset_rows_match_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    feats = python_features(data_dir)
+    occ = Counter()
+    for r in pq.read_table(os.path.join(data_dir, "occurrences.parquet")).to_pylist():
+        k = key(missing(r["species"]))
+        if k is not None and number(missing(r["decimalLatitude"])) is not None \
+                and number(missing(r["decimalLongitude"])) is not None:
+            occ[k] += 1
+    want = {}
+    for a in pq.read_table(os.path.join(data_dir, "assessments.parquet")).to_pylist():
+        k = key(missing(a["scientific_name"]))
+        f = feats.get(k) if k is not None else None
+        cat = missing(a["category"])
+        cat = cat if cat is not None else (f["category"] if f else None)
+        cls = missing(a["class_name"])
+        cls = cls if cls is not None else (f["class"] if f else None)
+        if cat not in ("LC", "NT", "VU", "EN", "CR"):
+            continue
+        area = f["area"] if f else 0.0
+        want[a["assessment_id"]] = (cat, cls, int(cat in ("VU", "EN", "CR")), round(area, 6),
+                                    f["n"] if f else 0, f["marine"] if f else 0,
+                                    (f["year"] if f and f["year"] is not None else 0.0),
+                                    round(math.log1p(max(area, 0.0)), 9), occ.get(k, 0) if k else 0)
+    got = {r.assessment_id: (r.category_final, r.class_final, r.threatened, round(r.range_area, 6),
+                             r.num_spatial_records, r.has_marine, r.yrcompiled, round(r.log_range_area, 9),
+                             r.gbif_occurrence_count)
+           for r in dataset.build_dataset_job(spark, data_dir).collect()}
+    assert got == want
