@@ -46,12 +46,14 @@ def search(rows: DataFrame, queries: DataFrame, key: str, fields: list[str],
     docs = rows.select(F.col(key).alias("_key"), *[c.alias(f"_f{i}") for i, c in enumerate(lowered)])
     gram_arrays = [_grams(F.col(f"_f{i}"), n) for i in range(len(fields)) for n in range(1, GRAM + 1)]
     postings = docs.select("_key", F.explode(F.array_distinct(F.flatten(F.array(*gram_arrays)))).alias("gram"))
-    gram_freq = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
 
     q = (queries.select(F.col(query_id).alias("_qid"), query_text(query_col).alias("q"))
          .where(F.col("q") != ""))
     distinct_q = q.select("q").distinct()
     q_grams = distinct_q.select("q", F.explode(_grams(F.col("q"), F.least(F.length("q"), F.lit(GRAM)))).alias("gram"))
+    # Frequencies only of grams some query contains.
+    gram_freq = (postings.join(q_grams.select("gram").distinct(), "gram", "left_semi")
+                 .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
     # Rarest gram of each query; a gram absent from every name means no match at all.
     pick = (q_grams.join(gram_freq, "gram", "left")
             .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))

@@ -9,6 +9,7 @@ application rebuilds on first use, so results always match the current inputs.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql import SparkSession
 from threatscape.session import workspace_for
 
 _current: dict[tuple[str, str, str], bool] = {}
+# Held while a table is built and written, so concurrent jobs of one
+# application do not write the same path twice.
+publish_lock = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -60,3 +64,9 @@ def is_current(spark: SparkSession, ws: Workspace, name: str) -> bool:
 
 def mark_current(spark: SparkSession, ws: Workspace, name: str) -> None:
     _current[(spark.sparkContext.applicationId, ws.root, name)] = True
+
+
+def forget(spark: SparkSession, ws: Workspace, *names: str) -> None:
+    """Mark tables as stale so the next use rebuilds them."""
+    for name in names:
+        _current.pop((spark.sparkContext.applicationId, ws.root, name), None)

@@ -30,7 +30,7 @@ from threatscape.operators.features import (
     range_features,
     with_species_key,
 )
-from threatscape.plans.catalog import Workspace, is_current, mark_current, workspace
+from threatscape.plans.catalog import Workspace, forget, is_current, mark_current, publish_lock, workspace
 from threatscape.sources.csv_export import read_csv, write_csv
 from threatscape.sources.dbf import decode_range_files, ingest_range_files, range_file_report, split_decoded
 from threatscape.sources.exports import (
@@ -169,19 +169,20 @@ def _sources(spark: SparkSession, data_dir: str):
 def publish_range_records(spark: SparkSession, data_dir: str) -> Workspace:
     """Decode and union the range sources once, writing records and rejects."""
     ws = workspace(spark, data_dir)
-    if not is_current(spark, ws, "range_records"):
-        _, files, basins, _ = _sources(spark, data_dir)
-        decoded = None
-        if files is not None:
-            # Records and rejects both derive from one decode pass.
-            found, bad_headers = decode_range_files(files)
-            decoded = (found.persist(StorageLevel.MEMORY_AND_DISK), bad_headers)
-        records, rejects = range_records_from(files, basins, decoded)
-        records.write.mode("overwrite").parquet(ws.range_records)
-        rejects.write.mode("overwrite").parquet(ws.range_rejects)
-        if decoded is not None:
-            decoded[0].unpersist()
-        mark_current(spark, ws, "range_records")
+    with publish_lock:
+        if not is_current(spark, ws, "range_records"):
+            _, files, basins, _ = _sources(spark, data_dir)
+            decoded = None
+            if files is not None:
+                # Records and rejects both derive from one decode pass.
+                found, bad_headers = decode_range_files(files)
+                decoded = (found.persist(StorageLevel.MEMORY_AND_DISK), bad_headers)
+            records, rejects = range_records_from(files, basins, decoded)
+            records.write.mode("overwrite").parquet(ws.range_records)
+            rejects.write.mode("overwrite").parquet(ws.range_rejects)
+            if decoded is not None:
+                decoded[0].unpersist()
+            mark_current(spark, ws, "range_records")
     return ws
 
 
@@ -192,16 +193,17 @@ def published_range_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dataset(spark: SparkSession, data_dir: str) -> Workspace:
     """Build the dataset, replace the published table and its CSV export."""
     ws = publish_range_records(spark, data_dir)
-    if not is_current(spark, ws, "dataset"):
-        raw, _, _, occurrences = _sources(spark, data_dir)
-        records = spark.read.parquet(ws.range_records)
-        merged = merge_with_ranges(load_assessments(raw).select(*ASSESSMENT_COLUMNS), range_features(records))
-        occ = occurrence_features(load_occurrences(occurrences)) if occurrences is not None else None
-        dataset = add_occurrences(label_and_fill(merged), occ)
-        dataset.write.mode("overwrite").parquet(ws.dataset)
-        published = spark.read.parquet(ws.dataset)
-        write_csv(published, ws.dataset_csv)
-        mark_current(spark, ws, "dataset")
+    with publish_lock:
+        if not is_current(spark, ws, "dataset"):
+            raw, _, _, occurrences = _sources(spark, data_dir)
+            records = spark.read.parquet(ws.range_records)
+            merged = merge_with_ranges(load_assessments(raw).select(*ASSESSMENT_COLUMNS), range_features(records))
+            occ = occurrence_features(load_occurrences(occurrences)) if occurrences is not None else None
+            dataset = add_occurrences(label_and_fill(merged), occ)
+            dataset.write.mode("overwrite").parquet(ws.dataset)
+            published = spark.read.parquet(ws.dataset)
+            write_csv(published, ws.dataset_csv)
+            mark_current(spark, ws, "dataset")
     return ws
 
 
@@ -267,12 +269,8 @@ def merged_full_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the dataset (Parquet table plus CSV export); return it."""
-    ws = workspace(spark, data_dir)
     # An explicit build always rebuilds, replacing the earlier table.
-    from threatscape.plans import catalog
-
-    for name in ("range_records", "dataset"):
-        catalog._current.pop((spark.sparkContext.applicationId, ws.root, name), None)
+    forget(spark, workspace(spark, data_dir), "range_records", "dataset")
     return published_dataset(spark, data_dir)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from threatscape.operators import metrics
 from threatscape.operators.grouping import UNKNOWN
 from threatscape.operators.sampling import split_quotas, stratified_split
-from threatscape.plans.catalog import Workspace, is_current, mark_current, workspace
+from threatscape.plans.catalog import Workspace, forget, is_current, mark_current, publish_lock, workspace
 from threatscape.plans.dashboard import served_rows, taxonomy_options
 from threatscape.plans.dataset import published_dataset, publish_dataset
 from threatscape.sources.csv_export import write_csv
@@ -166,9 +166,10 @@ def split_rows(rows: DataFrame) -> DataFrame:
 
 def publish_split(spark: SparkSession, data_dir: str) -> Workspace:
     ws = publish_dataset(spark, data_dir)
-    if not is_current(spark, ws, "split"):
-        split_rows(model_rows(spark, data_dir)).write.mode("overwrite").parquet(ws.path("model_split"))
-        mark_current(spark, ws, "split")
+    with publish_lock:
+        if not is_current(spark, ws, "split"):
+            split_rows(model_rows(spark, data_dir)).write.mode("overwrite").parquet(ws.path("model_split"))
+            mark_current(spark, ws, "split")
     return ws
 
 
@@ -181,18 +182,19 @@ def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_forest(spark: SparkSession, data_dir: str) -> Workspace:
     """Fit the forest on the training split and save it with its feature list."""
     ws = publish_split(spark, data_dir)
-    if not is_current(spark, ws, "forest"):
-        # Only the feature columns, the label and the row key are read.
-        dataset = spark.read.parquet(ws.dataset).select(KEY, *FEATURES, LABEL)
-        rows = model_matrix(dataset, strict=True)
-        split = split_rows(rows)
-        train = split.where(~F.col("is_test")).drop("is_test").cache()
-        model = fit_forest(train)
-        model.write().overwrite().save(ws.forest_model)
-        spark.createDataFrame([(list(FEATURES),)], "features array<string>").write.mode("overwrite").json(
-            ws.forest_model + "_features")
-        train.unpersist()
-        mark_current(spark, ws, "forest")
+    with publish_lock:
+        if not is_current(spark, ws, "forest"):
+            # Only the feature columns, the label and the row key are read.
+            dataset = spark.read.parquet(ws.dataset).select(KEY, *FEATURES, LABEL)
+            rows = model_matrix(dataset, strict=True)
+            split = split_rows(rows)
+            train = split.where(~F.col("is_test")).drop("is_test").cache()
+            model = fit_forest(train)
+            model.write().overwrite().save(ws.forest_model)
+            spark.createDataFrame([(list(FEATURES),)], "features array<string>").write.mode("overwrite").json(
+                ws.forest_model + "_features")
+            train.unpersist()
+            mark_current(spark, ws, "forest")
     return ws
 
 
@@ -205,17 +207,19 @@ def load_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list
 def _publish_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ws = publish_split(spark, data_dir)
     path = ws.path(f"predictions/{name}")
-    if not is_current(spark, ws, f"pred_{name}"):
-        split = split_table(spark, data_dir)
-        test = split.where(F.col("is_test")).drop("is_test")
-        if name == "random_forest":
-            model, _ = load_forest(spark, data_dir)
-        else:
-            train = split.where(~F.col("is_test")).drop("is_test").cache()
-            model = fit_logistic(train)
-        scored = score(model, test, inclusive=False).select(KEY, LABEL, "probability", "prediction")
-        scored.write.mode("overwrite").parquet(path)
-        mark_current(spark, ws, f"pred_{name}")
+    with publish_lock:
+        if not is_current(spark, ws, f"pred_{name}"):
+            split = split_table(spark, data_dir)
+            test = split.where(F.col("is_test")).drop("is_test")
+            if name == "random_forest":
+                model, _ = load_forest(spark, data_dir)
+            else:
+                train = split.where(~F.col("is_test")).drop("is_test").cache()
+                model = fit_logistic(train)
+                train.unpersist()
+            scored = score(model, test, inclusive=False).select(KEY, LABEL, "probability", "prediction")
+            scored.write.mode("overwrite").parquet(path)
+            mark_current(spark, ws, f"pred_{name}")
     return spark.read.parquet(path)
 
 
@@ -251,19 +255,20 @@ def majority_baseline(split: DataFrame) -> DataFrame:
 def publish_model_results(spark: SparkSession, data_dir: str) -> Workspace:
     """Fit the baseline and both models on one split; write and export the results table."""
     ws = publish_split(spark, data_dir)
-    if not is_current(spark, ws, "model_results"):
-        split = split_table(spark, data_dir)
-        base = majority_baseline(split).select("model", *METRICS)
-        lr = _evaluated(_publish_predictions(spark, data_dir, "logistic_regression"), MODEL_NAMES[1])
-        rf_pred = _publish_predictions(spark, data_dir, "random_forest")
-        rf = _evaluated(rf_pred, MODEL_NAMES[2])
-        results = base.unionByName(lr).unionByName(rf)
-        results.write.mode("overwrite").parquet(ws.model_results)
-        write_csv(spark.read.parquet(ws.model_results), ws.path("export/model_results_csv"))
-        renamed = rf_pred.select(F.col(LABEL).alias("actual"), "prediction")
-        metrics.classification_report(renamed).write.mode("overwrite").parquet(ws.path("forest_report"))
-        metrics.confusion_matrix(renamed).write.mode("overwrite").parquet(ws.path("forest_confusion"))
-        mark_current(spark, ws, "model_results")
+    with publish_lock:
+        if not is_current(spark, ws, "model_results"):
+            split = split_table(spark, data_dir)
+            base = majority_baseline(split).select("model", *METRICS)
+            lr = _evaluated(_publish_predictions(spark, data_dir, "logistic_regression"), MODEL_NAMES[1])
+            rf_pred = _publish_predictions(spark, data_dir, "random_forest")
+            rf = _evaluated(rf_pred, MODEL_NAMES[2])
+            results = base.unionByName(lr).unionByName(rf)
+            results.write.mode("overwrite").parquet(ws.model_results)
+            write_csv(spark.read.parquet(ws.model_results), ws.path("export/model_results_csv"))
+            renamed = rf_pred.select(F.col(LABEL).alias("actual"), "prediction")
+            metrics.classification_report(renamed).write.mode("overwrite").parquet(ws.path("forest_report"))
+            metrics.confusion_matrix(renamed).write.mode("overwrite").parquet(ws.path("forest_confusion"))
+            mark_current(spark, ws, "model_results")
     return ws
 
 
@@ -344,10 +349,7 @@ def unpivot_metrics_job(spark, data_dir):
 
 def retrain_and_publish_job(spark, data_dir):
     """Refit the forest on the training split of the published dataset and save it."""
-    ws = workspace(spark, data_dir)
-    from threatscape.plans import catalog
-
-    catalog._current.pop((spark.sparkContext.applicationId, ws.root, "forest"), None)
+    forget(spark, workspace(spark, data_dir), "forest")
     _, features = load_forest(spark, data_dir)
     split = split_table(spark, data_dir)
     return split.agg(
