@@ -29,7 +29,7 @@ def norm(v):
     (dataset.occurrence_features_job, dataset.OCCURRENCE_FEATURES_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_job_matches_portable_sql(spark, data_root, job, sql, folder):
     data_dir = os.path.join(data_root, folder)
     got = [tuple(norm(v) for v in r) for r in job(spark, data_dir).collect()]
     want = [tuple(norm(v) for v in r) for r in duck(data_dir, sql)]

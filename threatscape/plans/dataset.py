@@ -309,7 +309,7 @@ def coverage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) for the jobs whose inputs SQL can read directly.
+# Portable SQL (DuckDB dialect) stating what the jobs over directly readable inputs return.
 LOAD_ASSESSMENTS_SQL = ASSESSMENTS_WITH_KEY_SQL
 LOAD_OCCURRENCES_SQL = OCCURRENCE_SIGHTINGS_SQL
 OCCURRENCE_FEATURES_SQL = occurrence_features_sql(OCCURRENCE_SIGHTINGS_SQL)

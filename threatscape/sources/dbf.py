@@ -138,7 +138,9 @@ def _parse_headers(headers: pd.Series, total: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in HEADER_SCHEMA.fields])
 
 
-parse_headers_udf = F.pandas_udf(_parse_headers, HEADER_SCHEMA)
+# Marked non-deterministic only so the optimizer evaluates it once per file
+# instead of copying it into both the validity filter and the projection.
+parse_headers_udf = F.pandas_udf(_parse_headers, HEADER_SCHEMA).asNondeterministic()
 
 
 def _byte(content: Column, pos: int) -> Column:

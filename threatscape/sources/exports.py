@@ -136,7 +136,7 @@ def conform_range_table(raw: DataFrame, source_name: str) -> DataFrame:
     return df.select(*cols)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- portable SQL
 # The same rules in portable SQL (DuckDB dialect) over the raw tables, used to
 # check the Spark readers.  Unicode white space is spelled out because RE2's \s
 # is ASCII only.
