@@ -46,3 +46,16 @@ def test_stand_in_score_metrics_agree(spark, small_dir):
     m = evaluation.binary_metrics_job(spark, small_dir).first()
     cm = {(r.actual, r.predicted): r.n for r in evaluation.confusion_matrix_job(spark, small_dir).collect()}
     assert (m.tp, m.fp, m.fn, m.tn) == (cm[(1, 1)], cm[(0, 1)], cm[(1, 0)], cm[(0, 0)])
+
+
+def test_build_without_optional_sources(spark, small_dir):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="partial-")
+    for name in ("assessments", "range_files"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    ds = dataset.build_dataset_job(spark, folder)
+    assert ds.count() > 0
+    assert ds.agg(F.max("gbif_occurrence_count"), F.max("gbif_geo_spread")).first() == (0, 0.0)
+    assert ds.where(F.col("lat_min").isNotNull()).count() == 0
