@@ -105,3 +105,49 @@ def test_group_rates_match_pandas(spark, data_root, folder):
         got = {(r.group_value, r.n_species, round(r.threatened_rate, 12))
                for r in dashboard.group_rates_job(spark, data_dir, level, k).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_summary_views_match_pandas(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    ds = dataset.published_dataset(spark, data_dir).toPandas()
+    sv = served_pdf(spark, data_dir)
+
+    counts = ds.class_final.dropna().value_counts()
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r.rank, r.class_final, r.n) for r in dashboard.top_classes_job(spark, data_dir).orderBy("rank").collect()]
+    assert got == [(i + 1, c, n) for i, (c, n) in enumerate(top)]
+
+    top_names = [c for c, _ in top]
+    sub = ds[ds.class_final.isin(top_names)]
+    codes = [c for c in ("LC", "NT", "VU", "EN", "CR") if c in set(sub.category_final)]
+    want = {}
+    for c in top_names:
+        rows = sub[sub.class_final == c]
+        for code in codes:
+            n = int((rows.category_final == code).sum())
+            want[(c, code)] = (n, round(n / len(rows), 12))
+    got = {(r.class_final, r.category_final): (r.n, round(r.share, 12))
+           for r in dashboard.class_status_shares_job(spark, data_dir).collect()}
+    assert got == want
+
+    o = ds[ds.order_final.notna()].groupby("order_final").agg(
+        n=("scientific_name_clean", "count"), rate=("threatened", "mean")).reset_index()
+    o = o[o.n >= 50].sort_values(["rate", "order_final"], ascending=[False, True]).head(15)
+    got = [(r.order_final, r.n_species) for r in dashboard.order_summary_job(spark, data_dir).orderBy("rank").collect()]
+    assert got == list(zip(o.order_final, o.n))
+
+    k = dashboard.overview_kpis_job(spark, data_dir).first()
+    assert (k.n_names, k.n_threatened, k.n_classes, k.n_with_range) == (
+        sv.scientific_name.dropna().nunique(), int(sv.threatened.sum()), sv.class_final.nunique(),
+        int((sv.range_area > 0).sum()))
+
+    dist = {r.code: r.n for r in dashboard.status_distribution_job(spark, data_dir).collect()}
+    assert dist == {c: int((sv.category_final == c).sum()) for c in ("LC", "NT", "VU", "EN", "CR")}
+
+    comp = {(r.group_value, r.code): r.n for r in dashboard.group_composition_job(spark, data_dir, min_size=10).collect()}
+    ranking = [r.group_value for r in dashboard.group_ranking_job(spark, data_dir, min_size=10).collect()]
+    assert {g for g, _ in comp} == set(ranking)
+    for g in ranking:
+        for c in ("LC", "NT", "VU", "EN", "CR"):
+            assert comp[(g, c)] == int(((sv.class_final == g) & (sv.category_final == c)).sum())
