@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dbf_bytes import decode_dbf, make_dbf
-from threatscape.sources.dbf import ingest_range_files, parse_header, range_file_report
+from threatscape.sources.dbf import header_layout, ingest_range_files, range_file_report
 from threatscape.sources.tables import RANGE_FILES_SCHEMA
 
 FIELDS = [("ID_NO", "N", 8), ("SCI_NAME", "C", 30), ("PRESENCE", "N", 2), ("CATEGORY", "C", 5),
@@ -26,15 +26,21 @@ def files_df(spark, files):
     return spark.createDataFrame(rows, RANGE_FILES_SCHEMA)
 
 
-def test_parse_header_rejects():
+def layouts(spark, blobs):
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(blobs)], "i int, content binary")
+    return [r.hdr for r in df.select("i", header_layout(F.col("content")).alias("hdr")).orderBy("i").collect()]
+
+
+def test_header_layout_and_rejects(spark):
     good = make_dbf(FIELDS, GOOD)
-    assert parse_header(good, len(good))["ok"]
-    assert parse_header(good[:40], 40)["reason"] == "truncated header"
-    assert not parse_header(b"PK\x03\x04" + b"\0" * 60, 64)["ok"]
-    short = good[: len(good) - 100]
-    assert parse_header(short, len(short))["reason"] == "truncated records"
     nameless = make_dbf([("BINOMIAL", "C", 10)], [("x",)])
-    assert parse_header(nameless, len(nameless))["reason"] == "no SCI_NAME field"
+    out = layouts(spark, [good, good[:40], b"PK\x03\x04" + b"\0" * 60, good[: len(good) - 100], nameless, b"\x03"])
+    ok = out[0]
+    assert ok.ok and ok.reason is None and ok.n_records == 4 and ok.record_len == 67
+    assert ok.field_names == [f[0].lower() for f in FIELDS] and ok.field_types == [f[1] for f in FIELDS]
+    assert ok.field_offsets == [1, 9, 39, 41, 46, 51, 63] and ok.field_lengths == [f[2] for f in FIELDS]
+    assert [o.reason for o in out[1:]] == ["truncated header", "not a dBASE table (first byte 0x50)",
+                                           "truncated records", "no SCI_NAME field", "truncated header"]
 
 
 def test_ingest_matches_plain_decoder(spark):

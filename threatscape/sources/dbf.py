@@ -7,8 +7,8 @@ fixed-width records that each start with a deletion flag (``' '`` live,
 
 The job runs on Spark:
 
-1. Only each file's header (a few hundred bytes) goes through a small Python
-   helper, which validates it and returns the field layout.
+1. Each file's header (a few hundred bytes) is validated and turned into a
+   field layout with binary ``substring``/``hex`` expressions.
 2. The data section of each valid file is decoded as Latin-1 text (one
    character per byte) and cut into record-aligned chunks; the chunks are
    hash-partitioned, so a very large file is decoded by many tasks.
@@ -24,14 +24,10 @@ tree (see ``read_range_tree``).
 
 from __future__ import annotations
 
-import struct
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatscape.session import ship_package
 from threatscape.sources.exports import RANGE_COLUMNS
 
 # dBASE field names (lower-cased) that feed each conformed column.
@@ -59,92 +55,77 @@ NUMERIC_TYPES = ("N", "F")
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DEFAULT_CHUNK_RECORDS = 4096
 
-HEADER_SCHEMA = T.StructType([
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("n_records", T.LongType()),
-    T.StructField("header_len", T.IntegerType()),
-    T.StructField("record_len", T.IntegerType()),
-    T.StructField("field_names", T.ArrayType(T.StringType())),
-    T.StructField("field_types", T.ArrayType(T.StringType())),
-    T.StructField("field_offsets", T.ArrayType(T.IntegerType())),
-    T.StructField("field_lengths", T.ArrayType(T.IntegerType())),
-])
-
-
-def parse_header(header: bytes | None, total_len: int | None) -> dict:
-    """Validate a dBASE header and return its layout.
-
-    ``header`` holds at least the header bytes of the file and ``total_len`` is
-    the length of the whole file.  The result says whether the file can be
-    decoded completely and, if so, where each field sits inside a record.
+
+
+def _u8(content: Column, pos) -> Column:
+    """Unsigned byte at 1-based ``pos`` (null beyond the end)."""
+    pos = pos if isinstance(pos, Column) else F.lit(pos)
+    return F.conv(F.hex(F.substring(content, pos, F.lit(1))), 16, 10).cast("long")
+
+
+def _u16(content: Column, pos: int) -> Column:
+    return _u8(content, pos) + _u8(content, pos + 1) * 256
+
+
+def _u32(content: Column, pos: int) -> Column:
+    return (_u8(content, pos) + _u8(content, pos + 1) * 256 + _u8(content, pos + 2) * 65536
+            + _u8(content, pos + 3) * 16777216)
+
+
+def header_bytes(content: Column) -> Column:
+    """The header part of a file: as many bytes as its header-length field says."""
+    hl = _u16(content, 9)
+    return F.substring(content, F.lit(1),
+                       F.least(F.greatest(F.coalesce(hl, F.lit(0)), F.lit(32)), F.length(content)).cast("int"))
+
+
+def header_layout(content: Column, size: Column | None = None) -> Column:
+    """Validate a dBASE header and return its layout, as one struct column.
+
+    ``content`` holds at least the header bytes (see ``header_bytes``) and
+    ``size`` is the length of the whole file (default: of ``content``).
+    Fields: ok, reason (why the file cannot be decoded completely, or null),
+    n_records, header_len, record_len and, per field, its lower-cased name,
+    type letter, 1-based offset inside a record and length.  Built from binary
+    ``substring``/``hex`` expressions, so it runs in the JVM once per file.
     """
-    def reject(reason: str) -> dict:
-        return {"ok": False, "reason": reason, "n_records": None, "header_len": None,
-                "record_len": None, "field_names": None, "field_types": None,
-                "field_offsets": None, "field_lengths": None}
-
-    if header is None or total_len is None:
-        return reject("no content")
-    header = bytes(header)
-    if len(header) < 32:
-        return reject("truncated header")
-    version = header[0]
-    if (version & 0x07) != 3 and version not in (0x30, 0x31, 0x32):
-        return reject(f"not a dBASE table (first byte 0x{version:02x})")
-    n_records, header_len, record_len = struct.unpack("<IHH", header[4:12])
-    if header_len < 33 or header_len > total_len or len(header) < header_len:
-        return reject("truncated header")
-    names, types, offsets, lengths = [], [], [], []
-    pos, offset = 32, 1
-    while True:
-        if pos >= header_len:
-            return reject("field descriptors run past the header")
-        if header[pos] == 0x0D:
-            break
-        desc = header[pos:pos + 32]
-        if len(desc) < 32:
-            return reject("truncated field descriptor")
-        raw_name = desc[:11].split(b"\x00", 1)[0]
-        try:
-            name = raw_name.decode("ascii").strip().lower()
-        except UnicodeDecodeError:
-            return reject("field name is not ASCII")
-        ftype = chr(desc[11])
-        flen = desc[16]
-        if not name or flen == 0:
-            return reject("malformed field descriptor")
-        names.append(name)
-        types.append(ftype)
-        offsets.append(offset)
-        lengths.append(flen)
-        offset += flen
-        pos += 32
-    if not names:
-        return reject("no fields")
-    if record_len < offset:
-        return reject("record length shorter than its fields")
-    if total_len < header_len + n_records * record_len:
-        return reject("truncated records")
-    if NAME_FIELD not in names:
-        return reject("no SCI_NAME field")
-    return {"ok": True, "reason": None, "n_records": n_records, "header_len": header_len,
-            "record_len": record_len, "field_names": names, "field_types": types,
-            "field_offsets": offsets, "field_lengths": lengths}
-
-
-def _parse_headers(headers: pd.Series, total: pd.Series) -> pd.DataFrame:
-    rows = [parse_header(h, None if pd.isna(n) else int(n)) for h, n in zip(headers, total)]
-    return pd.DataFrame(rows, columns=[f.name for f in HEADER_SCHEMA.fields])
-
-
-# Marked non-deterministic only so the optimizer evaluates it once per file
-# instead of copying it into both the validity filter and the projection.
-parse_headers_udf = F.pandas_udf(_parse_headers, HEADER_SCHEMA).asNondeterministic()
-
-
-def _byte(content: Column, pos: int) -> Column:
-    return F.conv(F.hex(F.substring(content, pos, 1)), 16, 10).cast("int")
+    size = (F.length(content) if size is None else size).cast("long")
+    version = _u8(content, 1)
+    n = _u32(content, 5)
+    hl = _u16(content, 9)
+    rl = _u16(content, 11)
+    # Descriptor i starts at byte 33 + 32 i; the list ends with a 0x0D byte.
+    slots = F.when(hl >= 33, F.sequence(F.lit(0), F.floor((hl - 33) / 32).cast("int"))).otherwise(
+        F.array().cast("array<int>"))
+    ends = F.transform(slots, lambda i: _u8(content, i * 32 + 33) == 13)
+    nf = F.array_position(ends, True).cast("int") - 1
+    idx = F.when(nf > 0, F.sequence(F.lit(0), nf - 1)).otherwise(F.array().cast("array<int>"))
+    names = F.transform(idx, lambda i: F.lower(F.trim(F.split(
+        F.decode(F.substring(content, i * 32 + 33, F.lit(11)), "ISO-8859-1"), "\u0000").getItem(0))))
+    types = F.transform(idx, lambda i: F.decode(F.substring(content, i * 32 + 44, F.lit(1)), "ISO-8859-1"))
+    lengths = F.transform(idx, lambda i: _u8(content, i * 32 + 49).cast("int"))
+    offsets = F.transform(idx, lambda i: (F.lit(1) + F.aggregate(
+        F.slice(lengths, 1, i), F.lit(0), lambda acc, x: acc + x)).cast("int"))
+    used = F.aggregate(lengths, F.lit(0), lambda acc, x: acc + x) + 1
+    reason = (
+        F.when(size < 32, F.lit("truncated header"))
+        .when(((version % 8) != 3) & ~version.isin(0x30, 0x31, 0x32),
+              F.concat(F.lit("not a dBASE table (first byte 0x"), F.lower(F.lpad(F.hex(version), 2, "0")),
+                       F.lit(")")))
+        .when((hl < 33) | (hl > size), F.lit("truncated header"))
+        .when(nf < 0, F.lit("field descriptors run past the header"))
+        .when(nf == 0, F.lit("no fields"))
+        .when(F.exists(names, lambda x: x == "") | F.exists(lengths, lambda x: x == 0),
+              F.lit("malformed field descriptor"))
+        .when(rl < used, F.lit("record length shorter than its fields"))
+        .when(size < hl + n * rl, F.lit("truncated records"))
+        .when(~F.array_contains(names, NAME_FIELD), F.lit("no SCI_NAME field"))
+    )
+    return F.struct(
+        reason.isNull().alias("ok"), reason.alias("reason"), n.alias("n_records"),
+        hl.cast("int").alias("header_len"), rl.cast("int").alias("record_len"),
+        names.alias("field_names"), types.alias("field_types"), offsets.alias("field_offsets"),
+        lengths.alias("field_lengths"))
 
 
 def read_range_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -165,12 +146,16 @@ def dbf_candidates(files: DataFrame) -> DataFrame:
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
-    """One row per candidate file: path, content and its parsed header."""
-    ship_package(files.sparkSession)
-    cand = dbf_candidates(files).select("path", "content")
-    hlen = _byte(F.col("content"), 9) + _byte(F.col("content"), 10) * 256
-    head = F.substring(F.col("content"), 1, F.greatest(F.coalesce(hlen, F.lit(32)), F.lit(32)))
-    return cand.withColumn("hdr", parse_headers_udf(head, F.length("content").cast("long")))
+    """One row per candidate file: path, content and its parsed header.
+
+    The header bytes are cut out first by a one-row generator.  Filters and
+    projections are not rewritten across a generator, so the per-field
+    expressions read this column of a few hundred bytes instead of re-reading
+    the whole file for every field.
+    """
+    cut = dbf_candidates(files).select("path", "content", F.inline(F.array(F.struct(
+        F.length("content").cast("long").alias("size"), header_bytes(F.col("content")).alias("head")))))
+    return cut.select("path", "content", header_layout(F.col("head"), F.col("size")).alias("hdr"))
 
 
 def header_rejects(layouts: DataFrame) -> DataFrame:
