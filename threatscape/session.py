@@ -59,30 +59,3 @@ def workspace_for(spark: SparkSession, data_dir: str) -> str:
                        else data_dir.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/threatscape/{tag}"
 
-
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
-
-    Python helpers used inside tasks are pickled by reference, so executors need
-    the package; it is zipped on the driver and distributed with ``addPyFile``.
-    """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _shipped:
-        return
-    import tempfile
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="threatscape-pkg-"), "threatscape.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(out)
-    _shipped.add(app)
