@@ -31,8 +31,12 @@ def _lerp(a: float, b: float, t: float) -> float:
 
 
 def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int,
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[int, float]:
-    """The exact values at the given 0-based ranks of ``col`` sorted ascending."""
+                    accuracy: int = DEFAULT_ACCURACY, sketch: dict[float, float] | None = None) -> dict[int, float]:
+    """The exact values at the given 0-based ranks of ``col`` sorted ascending.
+
+    ``sketch`` optionally maps probabilities to sketched values already at hand;
+    brackets are then taken from it instead of from a new sketch pass.
+    """
     ranks = sorted(set(ranks))
     if not ranks:
         return {}
@@ -40,12 +44,22 @@ def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int,
     if n == 1:
         v = df.agg(F.min(x)).first()[0]
         return {r: v for r in ranks}
-    slack = n // accuracy + 2
-    probs = []
-    for r in ranks:
-        probs += [max(r - slack, 0) / (n - 1), min(r + slack, n - 1) / (n - 1)]
-    approx = df.agg(F.percentile_approx(x, probs, accuracy).alias("q")).first()["q"]
-    brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(ranks))]
+    if sketch:
+        # The nearest sketched values below and above each rank's probability.
+        keys = sorted(sketch)
+        brackets = []
+        for r in ranks:
+            p = r / (n - 1)
+            below = [sketch[k] for k in keys if k <= p - 1.0 / accuracy] or [sketch[keys[0]]]
+            above = [sketch[k] for k in keys if k >= p + 1.0 / accuracy] or [sketch[keys[-1]]]
+            brackets.append((below[-1], above[0]))
+    else:
+        slack = n // accuracy + 2
+        probs = []
+        for r in ranks:
+            probs += [max(r - slack, 0) / (n - 1), min(r + slack, n - 1) / (n - 1)]
+        approx = df.agg(F.percentile_approx(x, probs, accuracy).alias("q")).first()["q"]
+        brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(ranks))]
 
     def resolve(brk: list[tuple[float, float]]) -> tuple[list[int], list[int]]:
         exprs = []
@@ -78,19 +92,29 @@ def values_at_ranks(df: DataFrame, col: str, ranks: list[int], n: int,
 
 def exact_quantiles(df: DataFrame, col: str, probs=QUINTILES,
                     accuracy: int = DEFAULT_ACCURACY) -> tuple[int, list[float]]:
-    """``(n, edges)``: interpolated quantiles of the non-null values of ``col``."""
+    """``(n, edges)``: interpolated quantiles of the non-null values of ``col``.
+
+    The row count and a first sketch come from one pass; the sketch's values at
+    the needed ranks then seed the exact selection.
+    """
     data = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col)))
-    n = data.count()
+    probs = [Fraction(p) for p in probs]
+    # Sketch each quantile a little to both sides, so the needed ranks fall between.
+    margin = 3.0 / accuracy
+    sketch_probs = sorted({min(max(float(p) + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
+    row = data.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(col, sketch_probs, accuracy).alias("q")).first()
+    n = row["n"]
     if n == 0:
         return 0, []
-    probs = [Fraction(p) for p in probs]
     positions = []
     for p in probs:
         num = p * (n - 1)
         lo = num.numerator // num.denominator
         positions.append((lo, min(lo + 1, n - 1), float(num - lo)))
     needed = [lo for lo, _, _ in positions] + [hi for _, hi, t in positions if t > 0]
-    values = values_at_ranks(data, col, needed, n, accuracy)
+    sketch = dict(zip(sketch_probs, row["q"]))
+    values = values_at_ranks(data, col, needed, n, accuracy, sketch)
     edges = [values[lo] if t == 0 else _lerp(values[lo], values[hi], t) for lo, hi, t in positions]
     return n, edges
 
