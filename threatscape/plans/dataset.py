@@ -202,7 +202,7 @@ def publish_dataset(spark: SparkSession, data_dir: str) -> Workspace:
             dataset = add_occurrences(label_and_fill(merged), occ)
             dataset.write.mode("overwrite").parquet(ws.dataset)
             published = spark.read.parquet(ws.dataset)
-            write_csv(published, ws.dataset_csv)
+            write_csv(published, ws.dataset_csv, replace=True)
             mark_current(spark, ws, "dataset")
     return ws
 

@@ -264,7 +264,7 @@ def publish_model_results(spark: SparkSession, data_dir: str) -> Workspace:
             rf = _evaluated(rf_pred, MODEL_NAMES[2])
             results = base.unionByName(lr).unionByName(rf)
             results.write.mode("overwrite").parquet(ws.model_results)
-            write_csv(spark.read.parquet(ws.model_results), ws.path("export/model_results_csv"))
+            write_csv(spark.read.parquet(ws.model_results), ws.path("export/model_results_csv"), replace=True)
             renamed = rf_pred.select(F.col(LABEL).alias("actual"), "prediction")
             metrics.classification_report(renamed).write.mode("overwrite").parquet(ws.path("forest_report"))
             metrics.confusion_matrix(renamed).write.mode("overwrite").parquet(ws.path("forest_confusion"))

@@ -24,9 +24,13 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV part files with a header, replacing an earlier export."""
-    (df.write.mode("overwrite")
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as CSV part files with a header.
+
+    An existing export at ``path`` is replaced only with ``replace=True`` (the
+    package passes it for its own published exports); otherwise writing fails.
+    """
+    (df.write.mode("overwrite" if replace else "errorifexists")
      .options(**_OPTIONS)
      .option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false")

@@ -57,7 +57,11 @@ def write_features(output: str):
 
 def start_occurrence_features(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Start the stateful query over a stream of raw occurrence rows."""
+    """Start the stateful query over a stream of raw occurrence rows.
+
+    ``output`` belongs to this query: after each batch it holds the current
+    features table, replaced as a whole.
+    """
     state = partial_state(load_occurrences(stream))
     writer = (state.writeStream.outputMode("complete")
               .foreachBatch(write_features(output))

@@ -46,7 +46,11 @@ def write_batch(output: str):
 
 def start_range_ingest(spark: SparkSession, root: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion query; with ``available_now`` it stops once caught up."""
+    """Start the ingestion query; with ``available_now`` it stops once caught up.
+
+    ``output`` belongs to this query: each batch writes (and on replay replaces)
+    only its own ``batch_id`` folders below it.
+    """
     writer = (range_file_stream(spark, root, max_files_per_trigger).writeStream
               .foreachBatch(write_batch(output))
               .option("checkpointLocation", checkpoint))
