@@ -18,6 +18,8 @@ workspace and reused by the reporting and scoring jobs of the same session.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -204,23 +206,29 @@ def load_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list
     return PipelineModel.load(ws.forest_model), list(features)
 
 
+def _write_predictions(spark: SparkSession, ws: Workspace, name: str, model: PipelineModel | None = None) -> str:
+    """Score the published split's test rows and write them; fits the logistic model
+    when no model is given.  Takes no lock, so it can run in a worker thread."""
+    path = ws.path(f"predictions/{name}")
+    split = spark.read.parquet(ws.path("model_split"))
+    test = split.where(F.col("is_test")).drop("is_test")
+    if model is None:
+        train = split.where(~F.col("is_test")).drop("is_test").cache()
+        model = fit_logistic(train)
+        train.unpersist()
+    scored = score(model, test, inclusive=False).select(KEY, LABEL, "probability", "prediction")
+    scored.write.mode("overwrite").parquet(path)
+    return path
+
+
 def _publish_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ws = publish_split(spark, data_dir)
-    path = ws.path(f"predictions/{name}")
     with publish_lock:
         if not is_current(spark, ws, f"pred_{name}"):
-            split = split_table(spark, data_dir)
-            test = split.where(F.col("is_test")).drop("is_test")
-            if name == "random_forest":
-                model, _ = load_forest(spark, data_dir)
-            else:
-                train = split.where(~F.col("is_test")).drop("is_test").cache()
-                model = fit_logistic(train)
-                train.unpersist()
-            scored = score(model, test, inclusive=False).select(KEY, LABEL, "probability", "prediction")
-            scored.write.mode("overwrite").parquet(path)
+            model = load_forest(spark, data_dir)[0] if name == "random_forest" else None
+            _write_predictions(spark, ws, name, model)
             mark_current(spark, ws, f"pred_{name}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(ws.path(f"predictions/{name}"))
 
 
 def _evaluated(pred: DataFrame, model_name: str) -> DataFrame:
@@ -259,8 +267,18 @@ def publish_model_results(spark: SparkSession, data_dir: str) -> Workspace:
         if not is_current(spark, ws, "model_results"):
             split = split_table(spark, data_dir)
             base = majority_baseline(split).select("model", *METRICS)
-            lr = _evaluated(_publish_predictions(spark, data_dir, "logistic_regression"), MODEL_NAMES[1])
+            # The logistic fit is a chain of small jobs; it runs in a second
+            # thread while the forest trains, so the two share the cores.
+            worker = None
+            if not is_current(spark, ws, "pred_logistic_regression"):
+                pool = ThreadPoolExecutor(max_workers=1)
+                worker = pool.submit(_write_predictions, spark, ws, "logistic_regression")
+                pool.shutdown(wait=False)
             rf_pred = _publish_predictions(spark, data_dir, "random_forest")
+            if worker is not None:
+                worker.result()
+                mark_current(spark, ws, "pred_logistic_regression")
+            lr = _evaluated(spark.read.parquet(ws.path("predictions/logistic_regression")), MODEL_NAMES[1])
             rf = _evaluated(rf_pred, MODEL_NAMES[2])
             results = base.unionByName(lr).unionByName(rf)
             results.write.mode("overwrite").parquet(ws.model_results)
