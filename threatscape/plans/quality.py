@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatscape.functions import THREATENED_CODES, missing_to_null, normalize_key, parse_number
+from threatscape.plans.dashboard import served_rows
 from threatscape.plans.dataset import published_range_records
 from threatscape.sources.exports import (
     COUNTRY_CANDIDATES,
@@ -67,3 +68,24 @@ def occurrence_filter_report_job(spark, data_dir):
 def range_source_summary_job(spark, data_dir):
     """Range records, species and measured areas per source file."""
     return range_source_summary(published_range_records(spark, data_dir))
+
+
+def class_source_coverage(rows: DataFrame) -> DataFrame:
+    """Per class over served rows: species rows, and the shares that are threatened,
+    have a mapped range and have occurrence records, largest class first.
+
+    Shows whether range maps and sightings cover threatened groups as well as
+    others, since both feed the model's features.
+    """
+    n = F.count(F.lit(1))
+    return (rows.groupBy("class_final").agg(
+        n.alias("n_rows"),
+        F.avg("threatened").alias("threatened_share"),
+        (F.count_if(F.col("range_area") > 0) / n).alias("mapped_share"),
+        (F.count_if(F.col("gbif_occurrence_count") > 0) / n).alias("sighted_share"))
+        .orderBy(F.desc("n_rows"), F.asc("class_final")))
+
+
+def class_source_coverage_job(spark, data_dir):
+    """Range-map and occurrence coverage of each taxonomic class."""
+    return class_source_coverage(served_rows(spark, data_dir))
