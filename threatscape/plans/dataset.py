@@ -17,7 +17,6 @@ sort-merges, and the second join reuses the partitioning of the first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,14 +173,14 @@ def publish_range_records(spark: SparkSession, data_dir: str) -> Workspace:
             _, files, basins, _ = _sources(spark, data_dir)
             decoded = None
             if files is not None:
-                # Records and rejects both derive from one decode pass.
+                # One decode pass, written as a staging table: records and
+                # rejects both derive from it, and lineage stops there.
                 found, bad_headers = decode_range_files(files)
-                decoded = (found.persist(StorageLevel.MEMORY_AND_DISK), bad_headers)
+                found.write.mode("overwrite").parquet(ws.path("range_file_decoded"))
+                decoded = (spark.read.parquet(ws.path("range_file_decoded")), bad_headers)
             records, rejects = range_records_from(files, basins, decoded)
             records.write.mode("overwrite").parquet(ws.range_records)
             rejects.write.mode("overwrite").parquet(ws.range_rejects)
-            if decoded is not None:
-                decoded[0].unpersist()
             mark_current(spark, ws, "range_records")
     return ws
 
