@@ -3,6 +3,8 @@
 import re
 
 from threatscape.plans import dashboard, dataset
+from threatscape.sources.dbf import ingest_range_files
+from threatscape.sources.tables import read_table
 
 
 def plan_text(capsys, df):
@@ -11,7 +13,8 @@ def plan_text(capsys, df):
 
 
 def test_range_file_ingest_runs_without_python(spark, capsys, small_dir):
-    text = plan_text(capsys, dataset.ingest_range_files_job(spark, small_dir))
+    records, _ = ingest_range_files(read_table(spark, small_dir, "range_files"))
+    text = plan_text(capsys, records)
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "Generate" in text and "Exchange" in text
 

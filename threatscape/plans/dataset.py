@@ -31,7 +31,7 @@ from threatscape.operators.features import (
 )
 from threatscape.plans.catalog import Workspace, forget, is_current, mark_current, publish_lock, workspace
 from threatscape.sources.csv_export import read_csv, write_csv
-from threatscape.sources.dbf import decode_range_files, ingest_range_files, range_file_report, split_decoded
+from threatscape.sources.dbf import decode_range_files, range_file_report, split_decoded
 from threatscape.sources.exports import (
     ASSESSMENTS_WITH_KEY_SQL,
     OCCURRENCE_SIGHTINGS_SQL,
@@ -222,29 +222,36 @@ def load_occurrences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_occurrences(read_table(spark, data_dir, "occurrences"))
 
 
+def published_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the decodable range files (with their path), from the one decode
+    pass of the range-record publish."""
+    ws = publish_range_records(spark, data_dir)
+    if read_optional(spark, data_dir, "range_files") is None:
+        schema = "path string, " + ", ".join(f"{n} {t}" for n, t in RANGE_COLUMNS)
+        return spark.createDataFrame([], schema)
+    staged = spark.read.parquet(ws.path("range_file_decoded"))
+    records, _ = split_decoded(staged, spark.createDataFrame([], "path string, reason string"))
+    return records
+
+
 def ingest_range_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed records of every decodable range-map attribute file."""
-    records, _ = ingest_range_files(read_table(spark, data_dir, "range_files"))
-    return records.select(*[n for n, _ in RANGE_COLUMNS])
+    return published_file_records(spark, data_dir).select(*[n for n, _ in RANGE_COLUMNS])
 
 
 def range_file_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range-map files skipped because they cannot be decoded or lack a name field."""
-    _, rejects = ingest_range_files(read_table(spark, data_dir, "range_files"))
-    return rejects
+    return spark.read.parquet(publish_range_records(spark, data_dir).range_rejects)
 
 
 def range_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded range-map files with the number of records each contributed."""
-    records, _ = ingest_range_files(read_table(spark, data_dir, "range_files"))
-    return range_file_report(records)
+    return range_file_report(published_file_records(spark, data_dir))
 
 
 def range_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded range files and basin rows as one table of range records."""
-    _, files, basins, _ = _sources(spark, data_dir)
-    records, _ = range_records_from(files, basins)
-    return records
+    return published_range_records(spark, data_dir)
 
 
 def range_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
