@@ -59,3 +59,16 @@ def test_build_without_optional_sources(spark, small_dir):
     assert ds.count() > 0
     assert ds.agg(F.max("gbif_occurrence_count"), F.max("gbif_geo_spread")).first() == (0, 0.0)
     assert ds.where(F.col("lat_min").isNotNull()).count() == 0
+
+
+def test_range_file_jobs_equal_direct_decode(spark, data_root):
+    from threatscape.sources.dbf import ingest_range_files
+    from threatscape.sources.exports import RANGE_COLUMNS
+    from threatscape.sources.tables import read_table
+
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        records, rejects = ingest_range_files(read_table(spark, data_dir, "range_files"))
+        direct = records.select(*[n for n, _ in RANGE_COLUMNS]).collect()
+        assert sorted(map(repr, dataset.ingest_range_files_job(spark, data_dir).collect())) == sorted(map(repr, direct))
+        assert sorted(dataset.range_file_rejects_job(spark, data_dir).collect()) == sorted(rejects.collect())
