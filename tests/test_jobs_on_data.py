@@ -72,3 +72,21 @@ def test_range_file_jobs_equal_direct_decode(spark, data_root):
         direct = records.select(*[n for n, _ in RANGE_COLUMNS]).collect()
         assert sorted(map(repr, dataset.ingest_range_files_job(spark, data_dir).collect())) == sorted(map(repr, direct))
         assert sorted(dataset.range_file_rejects_job(spark, data_dir).collect()) == sorted(rejects.collect())
+
+
+def test_split_quotas_on_data(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        rows = modeling.stratified_split_job(spark, data_dir).collect()
+        n = len(rows)
+        counts = {c: sum(1 for r in rows if r.threatened == c) for c in (0, 1)}
+        n_test = math.ceil(0.2 * n)
+        n_train = n - n_test
+        floors = {c: (n_train * k) // n for c, k in counts.items()}
+        if sum(floors.values()) < n_train:
+            frac = {c: (n_train * k) % n for c, k in counts.items()}
+            floors[max(frac, key=lambda c: (frac[c], -c))] += 1
+        for c in (0, 1):
+            test_c = sum(1 for r in rows if r.threatened == c and r.is_test)
+            assert test_c == counts[c] - floors[c]
+        assert len({r.assessment_id for r in rows}) == n
