@@ -166,3 +166,15 @@ def test_class_source_coverage_matches_pandas(spark, data_root, folder):
                            round(r.sighted_share, 12))
            for r in quality.class_source_coverage_job(spark, data_dir).collect()}
     assert got == want
+
+
+def test_habitat_rates_match_pandas(spark, data_root):
+    from threatscape.plans import quality
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    sv = served_pdf(spark, data_dir)
+    g = sv.groupby(["has_marine", "has_terrestrial", "has_freshwater"])
+    want = {k: (len(d), round(d.threatened.mean(), 12)) for k, d in g}
+    got = {(r.has_marine, r.has_terrestrial, r.has_freshwater): (r.n_rows, round(r.threatened_share, 12))
+           for r in quality.habitat_rates_job(spark, data_dir).collect()}
+    assert got == want

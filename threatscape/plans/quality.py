@@ -89,3 +89,17 @@ def class_source_coverage(rows: DataFrame) -> DataFrame:
 def class_source_coverage_job(spark, data_dir):
     """Range-map and occurrence coverage of each taxonomic class."""
     return class_source_coverage(served_rows(spark, data_dir))
+
+
+def habitat_rates(rows: DataFrame) -> DataFrame:
+    """Per combination of the marine, terrestrial and freshwater flags: served rows
+    and their threatened share, most common combination first."""
+    flags = ["has_marine", "has_terrestrial", "has_freshwater"]
+    return (rows.groupBy(*flags)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("threatened").alias("threatened_share"))
+            .orderBy(F.desc("n_rows"), *flags))
+
+
+def habitat_rates_job(spark, data_dir):
+    """Threatened share by habitat combination."""
+    return habitat_rates(served_rows(spark, data_dir))
