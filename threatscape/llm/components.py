@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from threatscape.llm.text import staged
 
 
+SMALL = 500_000  # rows of two numbers that may be broadcast
+
+
 def _written(links: DataFrame) -> tuple[DataFrame, dict]:
     """The distinct links as a table, and figures that change when the links do."""
     seen = Observation()
@@ -26,12 +29,12 @@ def components(links: DataFrame) -> DataFrame:
     """
     links, before = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while True:
+        side = F.broadcast if before["n"] <= SMALL else lambda table: table
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.filter("a <> b").distinct()
+        large = both.filter("b > a").join(side(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
         down = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(down, "a").select(F.explode(F.array(
+        small = large.join(side(down), "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("link"))
         links, after = _written(small.select("link.a", "link.b"))
         if before == after:

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatscape.llm.components import components
@@ -123,6 +123,43 @@ def confirmed(pairs: DataFrame, documents: DataFrame, id_column: str, text: str,
     return joined.select("a", "b", "left", "right").mapInPandas(alike, "a bigint, b bigint")
 
 
+def confirmed_in_blocks(pairs: DataFrame, documents: DataFrame, id_column: str, text: str, size: int, percent: int,
+                        block: int = 500) -> DataFrame:
+    """Like ``confirmed``, for many pairs among few documents.
+
+    Documents are dealt to blocks of about ``block``, and a task compares two blocks: it
+    gets each text once, not once per pair, and holds two blocks at most.
+    """
+    nodes = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
+    blocks = max(nodes.count() // block + 1, int((pairs.count() / 5000) ** 0.5) + 1)
+    texts = documents.select(F.col(id_column).cast("bigint").alias("node"), F.col(text).cast("string").alias("text")).join(small_side(nodes), "node")
+
+    def side(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks)).alias(node)
+
+    dealt = pairs.withColumn("task", F.struct(side("a"), side("b")))
+    wanted = dealt.select(F.col("task").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+
+    def alike(listed: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_set(t, size) for t in held["text"]]
+        order = {node: i for i, node in enumerate(held["node"])}
+        lengths = np.fromiter(map(len, sets), np.int64, len(sets))
+        flat = np.unique(np.concatenate(sets), return_inverse=True)[1]  # shingles as small numbers
+        starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+        own, found = np.zeros(len(flat) + 1, np.int64), []
+        for a, partners in listed.groupby("a")["b"]:
+            i, others = order[a], partners.map(order).to_numpy()
+            mine = flat[starts[i]: starts[i] + lengths[i]]
+            own[mine] = 1
+            shared = np.fromiter((own[flat[starts[j]: starts[j] + lengths[j]]].sum() for j in others), np.int64, len(others))
+            own[mine] = 0
+            fits = 100 * shared >= percent * (lengths[i] + lengths[others] - shared)
+            found.append(pd.DataFrame({"a": a, "b": partners[fits]}))
+        return pd.concat(found)
+
+    return dealt.groupBy("task").cogroup(wanted.groupBy("place")).applyInPandas(alike, "a bigint, b bigint")
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str = "text", size: int = 5,
                     percent: int = 80, width: int = 10, rows: int = 3) -> DataFrame:
     """Groups of near-duplicate documents: (id, n_shingles, component_id, kept).
@@ -143,27 +180,24 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     shared = staged(keys.join(pivots.select("key", "pivot"), "key"), "shared")
 
     first = shared.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    copies = found.join(classes.select("same", F.col("node").alias("pivot")), "same").filter("node <> pivot").select(
-        F.col("node").alias("a"), F.col("pivot").alias("b"))
     links = staged(confirmed(staged(first, "pairs"), documents, id_column, text, size, percent), "confirmed")
-    grouped = staged(components(links), "groups")
+    grouped = small_side(staged(components(links), "groups"))
 
     def of(node: str, name: str) -> DataFrame:
         return grouped.select(F.col("node").alias(node), F.col("component").alias(name))
 
-    placed = shared.join(of("node", "own"), "node", "left").join(of("pivot", "main"), "pivot", "left").select(
-        "key", "node", F.coalesce("own", "node").alias("own"), F.coalesce("main", "pivot").alias("main"))
-    placed = staged(placed, "placed")
+    placed = staged(shared.join(of("node", "own"), "node", "left").join(of("pivot", "main"), "pivot", "left").select(
+        "key", "node", F.coalesce("own", "node").alias("own"), F.coalesce("main", "pivot").alias("main")), "placed")
     outside = placed.filter("own <> main").select("key", F.col("node").alias("a"), F.col("own").alias("a_own"))
     rest = outside.join(placed.select("key", F.col("node").alias("b"), F.col("own").alias("b_own")), "key").filter("a_own <> b_own")
-    rest = staged(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(
-        first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "pairs")
-    links = links.union(confirmed(rest, documents, id_column, text, size, percent))
-
-    linked = components(links.union(copies))
-    return found.join(linked, "node", "left").select(
-        F.col("node").alias(id_column), "n_shingles", F.coalesce("component", "node").alias("component_id"),
-        F.coalesce(F.col("component") == F.col("node"), F.lit(True)).alias("kept"))
+    rest = staged(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    more = confirmed_in_blocks(rest, documents, id_column, text, size, percent)
+
+    linked = small_side(staged(components(links.union(more)), "groups")).withColumnRenamed("node", "first")
+    of_class = found.join(classes.select("same", F.col("node").alias("first")), "same", "left").join(linked, "first", "left")
+    component = F.coalesce("component", "first", "node")
+    return of_class.select(F.col("node").alias(id_column), "n_shingles", component.alias("component_id"),
+                           F.coalesce(component == F.col("node"), F.lit(True)).alias("kept"))
 
 
 def near_duplicates_job(spark, data_dir: str) -> DataFrame:
