@@ -1,10 +1,10 @@
 """Report queries on real tables compared with pandas computations of the same rules."""
 
+import bisect
 import math
 import os
+from collections import Counter
 
-import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,17 +20,25 @@ def served_pdf(spark, data_dir):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_rate_by_range_bin_matches_qcut(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    df = served_pdf(spark, data_dir)
-    m = df[(df.range_area > 0) & df.log_range_area.notna()].copy()
-    m["bin"] = pd.qcut(m.log_range_area, q=5, duplicates="drop", labels=False)
-    want = m.groupby("bin").agg(n=("scientific_name", "count"), pct=("threatened", "mean"),
-                                lo=("log_range_area", "min"), hi=("log_range_area", "max"))
+    rows = [r for r in dashboard.served_table_job(spark, data_dir).collect() if (r.range_area or 0) > 0 and r.log_range_area is not None]
+    values = sorted(r.log_range_area for r in rows)
+    edges = []
+    for fifth in range(6):  # linear interpolation between the neighbouring ranks
+        place = fifth * (len(values) - 1) / 5
+        low = int(place)
+        high = min(low + 1, len(values) - 1)
+        edges.append(values[low] + (values[high] - values[low]) * (place - low))
+    edges = sorted(set(edges))
+    bins = {}
+    for r in rows:
+        bins.setdefault(max(bisect.bisect_left(edges, r.log_range_area) - 1, 0), []).append(r)
     got = dashboard.rate_by_range_bin_job(spark, data_dir).toPandas().set_index("bin")
-    assert list(got.index) == list(want.index)
-    assert (got.n_species.values == want.n.values).all()
-    assert np.allclose(got.threatened_percentage.values, 100 * want.pct.values)
-    labels = [f"{a:.1f}–{b:.1f}" for a, b in zip(want.lo, want.hi)]
-    assert list(got.range_label) == labels
+    assert list(got.index) == sorted(bins)
+    for place, members in bins.items():
+        row, areas = got.loc[place], [r.log_range_area for r in members]
+        assert row.n_species == sum(r.scientific_name is not None for r in members)
+        assert row.threatened_percentage == pytest.approx(100 * sum(r.threatened for r in members) / len(members))
+        assert row.range_label == f"{min(areas):.1f}–{max(areas):.1f}"
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -77,18 +85,17 @@ def test_search_matches_python(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_taxonomy_options_match_python(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    df = served_pdf(spark, data_dir)
+    tree = {}
+    for r in dashboard.served_table_job(spark, data_dir).collect():
+        if r.class_final != "Unknown":
+            families = tree.setdefault(r.class_final, {}).setdefault(r.order_final, set())
+            families.add(r.family_final)
     want = set()
-    classes = sorted(x for x in df.class_final.dropna().unique() if x != "Unknown")
-    for c in classes:
-        want.add(("class", None, None, c))
-        orders = sorted(x for x in df.loc[df.class_final == c, "order_final"].dropna().unique() if x != "Unknown")
-        for o in orders or ["Unknown"]:
-            want.add(("order", c, None, o))
-            sub = df[(df.class_final == c) & (df.order_final == o)]
-            fams = sorted(x for x in sub.family_final.dropna().unique() if x != "Unknown")
-            for f in fams or ["Unknown"]:
-                want.add(("family", c, o, f))
+    for name, orders in tree.items():
+        want.add(("class", None, None, name))
+        for order in orders.keys() - {"Unknown"} or {"Unknown"}:
+            want.add(("order", name, None, order))
+            want |= {("family", name, order, family) for family in orders.get(order, set()) - {"Unknown"} or {"Unknown"}}
     got = {(r.kind, r.class_final, r.order_final, r.value)
            for r in dashboard.taxonomy_options_job(spark, data_dir).collect()}
     assert got == want
@@ -97,11 +104,14 @@ def test_taxonomy_options_match_python(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_group_rates_match_pandas(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    df = served_pdf(spark, data_dir)
+    rows = dashboard.served_table_job(spark, data_dir).collect()
     for level, k in (("class_final", 10), ("order_final", 10)):
-        s = df.groupby(level).agg(n=("scientific_name", "count"), rate=("threatened", "mean")).reset_index()
-        s = s[(s.n >= k) & (s[level] != "Unknown")]
-        want = {(getattr(r, level), r.n, round(r.rate, 12)) for r in s.itertuples()}
+        named, all_rows, threatened = Counter(), Counter(), Counter()
+        for r in rows:
+            named[r[level]] += r.scientific_name is not None
+            all_rows[r[level]] += 1
+            threatened[r[level]] += r.threatened
+        want = {(g, n, round(threatened[g] / all_rows[g], 12)) for g, n in named.items() if n >= k and g != "Unknown"}
         got = {(r.group_value, r.n_species, round(r.threatened_rate, 12))
                for r in dashboard.group_rates_job(spark, data_dir, level, k).collect()}
         assert got == want
@@ -131,11 +141,15 @@ def test_summary_views_match_pandas(spark, data_root, folder):
            for r in dashboard.class_status_shares_job(spark, data_dir).collect()}
     assert got == want
 
-    o = ds[ds.order_final.notna()].groupby("order_final").agg(
-        n=("scientific_name_clean", "count"), rate=("threatened", "mean")).reset_index()
-    o = o[o.n >= 50].sort_values(["rate", "order_final"], ascending=[False, True]).head(15)
+    orders = {}
+    for order, name, threatened in zip(ds.order_final, ds.scientific_name_clean, ds.threatened):
+        if isinstance(order, str):
+            orders.setdefault(order, []).append((isinstance(name, str), threatened))
+    large = {order: sum(named for named, _ in members) for order, members in orders.items()}
+    share = {order: sum(t for _, t in members) / len(members) for order, members in orders.items()}
+    best = sorted((order for order, n in large.items() if n >= 50), key=lambda order: (-share[order], order))[:15]
     got = [(r.order_final, r.n_species) for r in dashboard.order_summary_job(spark, data_dir).orderBy("rank").collect()]
-    assert got == list(zip(o.order_final, o.n))
+    assert got == [(order, large[order]) for order in best]
 
     k = dashboard.overview_kpis_job(spark, data_dir).first()
     assert (k.n_names, k.n_threatened, k.n_classes, k.n_with_range) == (

@@ -51,7 +51,7 @@ def roc_auc(df: DataFrame, actual: str = "actual", score: str = "score", buckets
     distinct = (df.groupBy(F.col(score).alias("s"))
                 .agg(F.count_if(a == 1).alias("pos"), F.count_if(a == 0).alias("neg")))
     edges = distinct.agg(F.percentile_approx("s", [i / buckets for i in range(1, buckets)], 10_000)).first()[0]
-    splits = [float("-inf")] + sorted(set(e for e in (edges or []) if e is not None)) + [float("inf")]
+    splits = [float("-inf")] + sorted({e for e in edges or [] if e is not None} or {0.0}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b", handleInvalid="keep").transform(distinct)
     per_bucket = bucketed.groupBy("b").agg(F.sum("neg").alias("bneg"))
     before = per_bucket.select("b", F.coalesce(F.sum("bneg").over(

@@ -3,12 +3,15 @@
 A data folder (holding the raw exports) gets one workspace below the shared
 checkpoint root.  The dataset build writes its tables there; reports, models
 and scoring read them back, the way the batch job's export feeds the dashboard.
-Within one Spark application a table is built once and reused; a new
-application rebuilds on first use, so results always match the current inputs.
+Within one Spark application a table is built once and reused, as long as the
+exports stay the same.  When they change, or a build is asked for, every table
+is built anew in another folder: results always match the current inputs, and
+a DataFrame made before goes on reading the tables it was made from.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from dataclasses import dataclass
 
@@ -16,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from threatscape.session import workspace_for
 
+SOURCES = ("assessments", "range_files", "range_basins", "occurrences")
+_builds: dict[tuple[str, str], int] = {}
 _current: dict[tuple[str, str, str], bool] = {}
 # Held while a table is built and written, so concurrent jobs of one
 # application do not write the same path twice.
@@ -54,8 +59,31 @@ class Workspace:
         return self.path("models/forest")
 
 
+def exports_version(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes when a file of the raw exports does."""
+    jvm, found = spark._jvm.org.apache.hadoop.fs, []
+    for name in SOURCES:
+        table = jvm.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        store = table.getFileSystem(spark._jsc.hadoopConfiguration())
+        if store.exists(table):
+            files = store.listFiles(table, True)
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    return Workspace(workspace_for(spark, data_dir))
+    root = workspace_for(spark, data_dir)
+    build = _builds.get((spark.sparkContext.applicationId, root), 0)
+    return Workspace(f"{root}/{exports_version(spark, data_dir)}-{build}")
+
+
+def start_build(spark: SparkSession, data_dir: str) -> None:
+    """From now on, tables are built anew, and so is all that derives from them."""
+    key = (spark.sparkContext.applicationId, workspace_for(spark, data_dir))
+    with publish_lock:
+        _builds[key] = _builds.get(key, 0) + 1
 
 
 def is_current(spark: SparkSession, ws: Workspace, name: str) -> bool:

@@ -29,7 +29,7 @@ from threatscape.operators.features import (
     range_features,
     with_species_key,
 )
-from threatscape.plans.catalog import Workspace, forget, is_current, mark_current, publish_lock, workspace
+from threatscape.plans.catalog import Workspace, is_current, mark_current, publish_lock, start_build, workspace
 from threatscape.sources.csv_export import read_csv, write_csv
 from threatscape.sources.dbf import decode_range_files, range_file_report, split_decoded
 from threatscape.sources.exports import (
@@ -39,6 +39,7 @@ from threatscape.sources.exports import (
     conform_range_table,
     load_assessments,
     load_occurrences,
+    names_species,
 )
 from threatscape.sources.tables import ASSESSMENTS_SCHEMA, read_optional, read_table
 
@@ -95,7 +96,7 @@ def range_records_from(files: DataFrame | None, basins: DataFrame | None,
     Returns ``(records, rejects)``.  Either source may be absent.  ``decoded``
     may carry an already decoded (and persisted) ``decode_range_files`` result.
     """
-    spark = (files if files is not None else basins).sparkSession
+    spark = SparkSession.active()
     columns = [n for n, _ in RANGE_COLUMNS]
     parts, rejects = [], None
     if files is not None:
@@ -196,8 +197,8 @@ def publish_dataset(spark: SparkSession, data_dir: str) -> Workspace:
         if not is_current(spark, ws, "dataset"):
             raw, _, _, occurrences = _sources(spark, data_dir)
             records = spark.read.parquet(ws.range_records)
-            merged = merge_with_ranges(load_assessments(raw).select(*ASSESSMENT_COLUMNS), range_features(records))
-            occ = occurrence_features(load_occurrences(occurrences)) if occurrences is not None else None
+            merged = merge_with_ranges(load_assessments(raw), range_features(records))
+            occ = occurrence_features(load_occurrences(occurrences)) if occurrences is not None and names_species(occurrences) else None
             dataset = add_occurrences(label_and_fill(merged), occ)
             dataset.write.mode("overwrite").parquet(ws.dataset)
             published = spark.read.parquet(ws.dataset)
@@ -266,7 +267,7 @@ def occurrence_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_full_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assessments merged with range features, valid status codes kept (DD included)."""
-    assess = load_assessments(read_table(spark, data_dir, "assessments")).select(*ASSESSMENT_COLUMNS)
+    assess = load_assessments(read_table(spark, data_dir, "assessments"))
     merged = merge_with_ranges(assess, range_features(published_range_records(spark, data_dir)))
     return merged.select(
         "assessment_id", KEY, "category_final", "class_final", "order_final", "family_final",
@@ -275,8 +276,7 @@ def merged_full_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the dataset (Parquet table plus CSV export); return it."""
-    # An explicit build always rebuilds, replacing the earlier table.
-    forget(spark, workspace(spark, data_dir), "range_records", "dataset")
+    start_build(spark, data_dir)  # an explicit build never reuses earlier tables
     return published_dataset(spark, data_dir)
 
 

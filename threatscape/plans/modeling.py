@@ -123,7 +123,7 @@ def feature_stages(train: DataFrame) -> list:
     return [
         StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, stringOrderType="alphabetAsc",
                       handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True),
         SQLTransformer(statement=f"SELECT *, {zexpr} FROM __THIS__"),
         VectorAssembler(inputCols=onehot + zcols, outputCol="features"),
     ]

@@ -76,13 +76,18 @@ def load_assessments(raw: DataFrame) -> DataFrame:
     return out.withColumn("scientific_name_clean", normalize_key("scientific_name"))
 
 
+def names_species(raw: DataFrame) -> bool:
+    """Whether an occurrence source has a column that names the species."""
+    return first_present(normalize_headers(raw).columns, SPECIES_CANDIDATES) is not None
+
+
 def load_occurrences(raw: DataFrame) -> DataFrame:
     """Sightings with a species key and parseable coordinates.
 
     Headers are lower-cased; species, latitude, longitude and country come from
     the first present candidate column.  Rows without a species are dropped; when
     both coordinate columns exist, rows whose coordinates do not parse are dropped
-    too.  No range check is applied.
+    too; without them no country counts either.  No range check is applied.
     """
     df = normalize_headers(raw)
     species = first_present(df.columns, SPECIES_CANDIDATES)
@@ -97,7 +102,7 @@ def load_occurrences(raw: DataFrame) -> DataFrame:
         normalize_key(missing_to_null(F.col(species))).alias("scientific_name_clean"),
         (parse_number(missing_to_null(F.col(lat))) if lat else F.lit(None).cast("double")).alias("latitude"),
         (parse_number(missing_to_null(F.col(lon))) if lon else F.lit(None).cast("double")).alias("longitude"),
-        (missing_to_null(F.col(country)) if country else F.lit(None).cast("string")).alias("country"),
+        (missing_to_null(F.col(country)) if country and lat and lon else F.lit(None).cast("string")).alias("country"),
     ).where(F.col("scientific_name_clean").isNotNull())
     if lat and lon:
         out = out.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -109,14 +114,16 @@ def conform_range_table(raw: DataFrame, source_name: str) -> DataFrame:
 
     Headers normalised and aliased; all text goes through the missing rule;
     measures and presence codes are parsed as numbers; absent columns are null;
-    ``source_file`` is ``source_name``.  Flags stay text.
+    ``source_file`` is ``source_name``.  Flags stay text.  A table without a
+    species-name column gives no records.
     """
     df = normalize_headers(raw)
     by_target: dict[str, list[str]] = {}
     for c in df.columns:
         by_target.setdefault(RANGE_ALIASES.get(c, c), []).append(c)
     if "scientific_name" not in by_target:
-        raise ValueError(f"range table {source_name!r} has no species-name column")
+        empty = df.select(*(F.lit(None).cast(typ).alias(name) for name, typ in RANGE_COLUMNS))
+        return empty.limit(0)
     cols = []
     for name, typ in RANGE_COLUMNS:
         if name == "source_file":

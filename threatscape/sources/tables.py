@@ -7,6 +7,7 @@ and Catalyst can prune columns and push filters down to the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, D, I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
@@ -67,8 +68,14 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table ``<data_dir>/<name>.parquet`` read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One raw table ``<data_dir>/<name>.parquet`` with the columns that it has.
+
+    Columns of the declared schema get their declared types; others stay as they are,
+    so readers can look for the names that another export uses.
+    """
+    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    return raw.select(*(F.col(f"`{c}`").cast(declared[c]).alias(c) if c in declared else F.col(f"`{c}`") for c in raw.columns))
 
 
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

@@ -21,11 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from threatscape.operators.features import with_spread
 from threatscape.sources.exports import load_occurrences
 from threatscape.sources.tables import OCCURRENCES_SCHEMA
+from threatscape.streaming.ranges import ANY_AGE
 
 
 def occurrence_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Occurrence export files arriving in ``folder`` (Parquet), read as a stream."""
-    reader = spark.readStream.schema(OCCURRENCES_SCHEMA)
+    reader = spark.readStream.schema(OCCURRENCES_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -17,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from threatscape.sources.dbf import ingest_range_files
 from threatscape.sources.exports import RANGE_COLUMNS
 
+# The file source would otherwise skip files a week older than the newest one seen,
+# which download tools that keep modification times bring about.
+ANY_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -25,6 +28,7 @@ def range_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int
     reader = (spark.readStream.format("binaryFile")
               .schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE)
               .option("pathGlobFilter", "*.dbf"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
