@@ -14,7 +14,7 @@ from threatscape.llm.line_dedup import drop_repeated_lines
 from threatscape.llm.mixing import mix
 from threatscape.llm.near_duplicates import near_duplicates
 from threatscape.llm.quality import learn_quality, quality_scores
-from threatscape.llm.text import staged
+from threatscape.llm.text import row_key, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +30,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group of near duplicates, and one of rows that repeat an id and text.
+
+    Documents without an id can't be placed in a group, so different texts among them all stay.
+    """
+    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return rows.withColumn("_row", row_key("doc_id", "text")).dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

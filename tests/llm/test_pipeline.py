@@ -14,3 +14,11 @@ def test_empty_table(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").filter("false")
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, data_dir).count() == 0, name
+
+
+def test_one_of_each_group_stays_with_rows_that_lack_an_id(spark):
+    rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "q w e r t y u"), (3, "q w e r t y u"),
+            (None, "no id but a text"), (None, "another text"), (None, "another text"), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == 6 and set(kept) == set(rows) - {(2, "a b c d e f g")}
