@@ -63,7 +63,8 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     starts = np.concatenate(([0], ends[:-1]))
     run = min(size, len(ends))
     starts, ends = starts[: len(ends) - run + 1], ends[run - 1:]
-    return np.unique(_mixed((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data))[starts]))
+    ordered = np.sort(_mixed((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data))[starts]))
+    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
 
 
 def _sketch(shingles: np.ndarray, width: int, rows: int, seeds: np.ndarray) -> np.ndarray:
@@ -134,10 +135,10 @@ def confirmed_in_blocks(pairs: DataFrame, documents: DataFrame, id_column: str,
     blocks = max(nodes.count() // block + 1, int((pairs.count() / 5000) ** 0.5) + 1)
     texts = documents.select(F.col(id_column).cast("bigint").alias("node"), F.col(text).cast("string").alias("text")).join(small_side(nodes), "node")
 
-    def side(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks)).alias(node)
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
 
-    dealt = pairs.withColumn("task", F.struct(side("a"), side("b")))
+    dealt = pairs.withColumn("task", F.struct(F.least(block("a"), block("b")).alias("one"), F.greatest(block("a"), block("b")).alias("other")))
     wanted = dealt.select(F.col("task").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
 
     def alike(listed: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -171,12 +172,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     """
     found = staged(sketches(documents, id_column, text, size, width, rows), "sketches")
     classes = staged(found.filter("same is not null and node is not null").groupBy("same").agg(
-        F.min("node").alias("node"), F.first("hashes").alias("hashes")), "classes")
-    keys = classes.select("node", F.explode(F.flatten(F.transform(
+        F.min("node").alias("node"), F.first("hashes").alias("hashes"), F.first("n_shingles").alias("n")), "classes")
+    keys = classes.select("node", "n", F.explode(F.flatten(F.transform(
         F.slice("hashes", 1, width), lambda left, i: F.transform(
             F.slice("hashes", width + 1, width), lambda right, j: F.xxhash64(left, right, i, j))))).alias("key"))
-    order = F.struct(F.hash("node").alias("rank"), "node")
-    pivots = keys.groupBy("key").agg(F.min(order)["node"].alias("pivot"), F.count("*").alias("n")).filter("n > 1")
+    pivots = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot < last")
     shared = staged(keys.join(pivots.select("key", "pivot"), "key"), "shared")
 
     first = shared.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
@@ -187,10 +187,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
         return grouped.select(F.col("node").alias(node), F.col("component").alias(name))
 
     placed = staged(shared.join(of("node", "own"), "node", "left").join(of("pivot", "main"), "pivot", "left").select(
-        "key", "node", F.coalesce("own", "node").alias("own"), F.coalesce("main", "pivot").alias("main")), "placed")
-    outside = placed.filter("own <> main").select("key", F.col("node").alias("a"), F.col("own").alias("a_own"))
-    rest = outside.join(placed.select("key", F.col("node").alias("b"), F.col("own").alias("b_own")), "key").filter("a_own <> b_own")
-    rest = staged(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        "key", "node", "n", F.coalesce("own", "node").alias("own"), F.coalesce("main", "pivot").alias("main")), "placed")
+
+    def member(side: str) -> list[Column]:
+        return [F.col("key"), *(F.col(c).alias(f"{side}_{c}") for c in ("node", "own", "n"))]
+
+    # Sets whose sizes differ too much can't be similar enough, whatever they hold.
+    outside = placed.filter("own <> main").select(*member("a"))
+    rest = outside.join(placed.select(*member("b")), "key").filter(
+        (F.col("a_own") != F.col("b_own")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")))
+    rest = staged(rest.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct(), "pairs")
     more = confirmed_in_blocks(rest, documents, id_column, text, size, percent)
 
     linked = small_side(staged(components(links.union(more)), "groups")).withColumnRenamed("node", "first")
