@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatscape.llm.decontamination import contamination
-from threatscape.llm.line_dedup import drop_repeated_lines
+from threatscape.llm.line_dedup import BLANK, drop_repeated_lines
 from threatscape.llm.mixing import mix
 from threatscape.llm.near_duplicates import near_duplicates
 from threatscape.llm.quality import learn_quality, quality_scores
@@ -25,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes lines that ten or more documents hold; a document that had nothing else goes."""
-    kept = drop_repeated_lines(docs).filter("n_dropped = 0 or trim(kept_text) <> ''")
+    kept = drop_repeated_lines(docs).filter((F.col("n_dropped") == 0) | (F.btrim("kept_text", F.lit(BLANK)) != ""))
     return kept.withColumns({"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("bigint")}).select(*docs.columns)
 
 
