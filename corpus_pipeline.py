@@ -24,9 +24,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes lines that ten or more documents hold; a document that had nothing else goes."""
-    kept = drop_repeated_lines(docs).filter((F.col("n_dropped") == 0) | (F.btrim("kept_text", F.lit(BLANK)) != ""))
-    return kept.withColumns({"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("bigint")}).select(*docs.columns)
+    """Removes lines that ten or more documents hold.
+
+    A text with no other lines stays as it is: ten copies of a text hold each other's
+    lines, and the next stage is to keep one of them.
+    """
+    emptied = (F.col("n_dropped") > 0) & (F.btrim("kept_text", F.lit(BLANK)) == "")
+    kept = drop_repeated_lines(docs).withColumn("text", F.when(emptied, F.col("text")).otherwise(F.col("kept_text")))
+    return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
