@@ -170,6 +170,16 @@ def test_mixture_draws_known_documents(documents, texts):
     assert rows and all(0 < r["mix_probability"] <= 1 and texts[r["doc_id"]] == r["text"] for r in rows)
 
 
+def test_mixture_repeats_documents_of_short_cells(spark):
+    rows = [(i, "plain text " * 20, "en", "rare" if i < 40 else "common") for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    even = {"source": [("rare", 0.5), ("common", 0.5)], "lang": [("en", 1.0)], "topic": [("general", 1.0)]}
+    drawn = Counter()
+    for r in mixing.mix(frame, targets={d: spark.createDataFrame(t, "value string, target double") for d, t in even.items()}).collect():
+        drawn[r["source"]] += r["mix_repeats"]
+    assert drawn["rare"] == pytest.approx(1000, rel=0.1) and drawn["common"] == pytest.approx(1000, rel=0.1)
+
+
 def test_quality_rules_learn_from_labels(spark):
     good = [(i, f"The {i}th plain sentence tells a short story about rivers, towns and people.", 1) for i in range(150)]
     bad = [(i, "BUY!! NOW!! CHEAP!! " * 5 + str(i), 0) for i in range(150, 300)]

@@ -2,8 +2,8 @@
 
 Documents are counted in cells of source, language and topic.  The cells' token weights
 are raked: scaled to the target share of each source, then of each language, then of
-each topic, again and again until all three hold.  A document is then sampled with a
-probability that follows its cell's weight.
+each topic, again and again until all three hold.  A document is then repeated as often
+as its cell's weight asks for, with a draw for the fraction.
 """
 
 from __future__ import annotations
@@ -58,13 +58,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
 
 def mix(documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", language: str = "lang",
         keep: float = 0.5, power: float = 0.5, targets: dict[str, DataFrame] | None = None, seed: int = 11) -> DataFrame:
-    """Samples documents so that sources, languages and topics approach their target shares of tokens.
+    """Samples documents so that sources, languages and topics get their target shares of tokens.
 
     ``keep`` is the share of all tokens to draw.  Without ``targets`` (by ``source``,
     ``lang`` and ``topic``), present shares are evened out by ``power``.  Tokens are
-    estimated as a quarter of the characters.  No document is drawn twice: where a cell has
-    too few, all of it is taken.  Adds ``mix_weight`` (target over present share) and
-    ``mix_probability``.  Null sources and languages are groups of their own; a null text
+    estimated as a quarter of the characters.  Adds ``mix_weight`` (target over present
+    share), ``mix_probability`` (of being drawn at all) and ``mix_repeats``, how many times
+    the mixture holds the document: more than once where its cell has too few tokens.  Null sources and languages are groups of their own; a null text
     has no tokens and the weight of its cell.  The draw depends on id and seed alone.
     """
     cell = F.struct(F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.coalesce(F.col(language).cast("string"), F.lit("")).alias("lang"),
@@ -77,11 +77,14 @@ def mix(documents: DataFrame, id_column: str = "doc_id", text: str = "text", sou
         F.struct("source", "lang", "topic").alias("_cell"),
         F.when(F.col("tokens") > 0, F.col("weight") * total / F.col("tokens")).otherwise(0.0).alias("mix_weight"))
     draw = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(2**40)) / 2**40
-    return (rows.join(weights, "_cell").withColumn("mix_probability", F.least(F.lit(1.0), keep * F.col("mix_weight")))
-            .filter(draw < F.col("mix_probability")).withColumn("mix_topic", F.col("_cell.topic")).drop("_cell"))
+    expected = keep * F.col("mix_weight")
+    return (rows.join(weights, "_cell").withColumns({
+        "mix_probability": F.least(F.lit(1.0), expected),
+        "mix_repeats": F.floor(expected) + (draw < expected - F.floor(expected)).cast("bigint")})
+            .filter("mix_repeats > 0").withColumn("mix_topic", F.col("_cell.topic")).drop("_cell"))
 
 
 def mixture_job(spark, data_dir: str) -> DataFrame:
-    """The sampled mixture, with each document's weight and the probability that it was drawn with."""
+    """The sampled mixture, with each document's weight, the probability that it was drawn with and its repeats."""
     return mix(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
-        "doc_id", "source", "lang", "mix_topic", "mix_weight", "mix_probability")
+        "doc_id", "source", "lang", "mix_topic", "mix_weight", "mix_probability", "mix_repeats")
