@@ -108,6 +108,19 @@ def test_a_notice_with_changed_words_is_found(spark):
     assert [(r["label"], r["exact"]) for r in rows] == [("mit", False)] and 0.7 <= rows[0]["score"] < 1
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    common = "licensed under a Creative Commons Attribution{} 4.0 International License"
+    texts = {
+        "cc-by": common.format(""), "cc-by-nc": "this work is " + common.format("-Non-Commercial"), "cc-by-sa": common.format("-ShareAlike"),
+        "cc-by-nc-sa": "This work is " + common.format("-NonCommercial-ShareAlike"), "gpl": licenses.NOTICES[3][0],
+        "lgpl": licenses.NOTICES[3][0].replace("GNU", "GNU Lesser"), "agpl": licenses.NOTICES[3][0].replace("GNU", "GNU Affero"),
+        "cc-by,gpl": f"{common.format('')} or else: This work is licensed under the GNU General Public License",
+    }
+    frame = spark.createDataFrame([(label, f"some words {t}, and more") for label, t in texts.items()], "doc_id string, text string")
+    rows = licenses.license_spans(frame).join(frame.select("doc_id", licenses.row_key("doc_id", "text").alias("_row")), "_row").collect()
+    assert {i: ",".join(sorted(r["label"] for r in rows if r["doc_id"] == i)) for i in texts} == {i: i for i in texts}
+
+
 def test_repeated_lines(documents, texts):
     def key(line):
         return line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
