@@ -1,6 +1,7 @@
 """Each corpus query against a plain Python version, on small odd rows."""
 
 import hashlib
+import os
 import re
 from collections import Counter
 
@@ -154,6 +155,17 @@ def test_token_counts_equal_a_public_tokenizer(documents, texts):
     assert got == {i: (len(tokenizer.encode(t or "").ids),) for i, t in texts.items()}
 
 
+def test_scores_learnt_from_a_corpus_give_the_counts_of_the_model(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["Hello world, this is a sentence.", "The river rises in the mountains and reaches the sea after many miles.",
+             "Several people were waiting at the station when the last train arrived."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = by_id(token_counts.count_tokens(frame, token_counts.learn_vocabulary(frame, path)), "n_tokens")
+    assert got == {i: (len(ids),) for i, ids in enumerate(sentencepiece.SentencePieceProcessor(model_file=path).encode(texts))}
+
+
 def test_contamination(spark, data_dir, texts):
     items = [(r["item_id"], WORD.findall((r["text"] or "").translate(LOWER))) for r in spark.read.parquet(f"{data_dir}/benchmark.parquet").collect()]
     got = by_id(decontamination.contamination_job(spark, data_dir), "n_words", "n_hit", "n_items", "items_sha256", "contaminated")

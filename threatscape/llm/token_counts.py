@@ -8,9 +8,11 @@ depend on its neighbours, so each task counts a distinct word once.
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space, and for the beginning of a text
 UNKNOWN_PENALTY = 10.0
+READ_AT_ONCE = 20_000_000  # characters whose distinct words a task holds
 
 
 @dataclass(frozen=True)
@@ -86,6 +89,54 @@ class PieceCounter:
         return total
 
 
+def piece_counts(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """(piece, n): how often a SentencePiece model's own encoding of the texts uses each piece.
+
+    A task encodes a distinct word once for every ``READ_AT_ONCE`` characters.
+    """
+    import sentencepiece
+
+    model = documents.sparkSession.sparkContext.broadcast(sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto())
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        held, pieces, read = Counter(), Counter(), 0
+
+        def encode() -> None:
+            for (_, n), ids in zip(held.items(), encoder.encode(list(held), num_threads=1)):
+                for i in ids:
+                    pieces[i] += n
+            held.clear()
+
+        for batch in batches:
+            for one in batch["text"]:
+                if one:
+                    held.update(one.split(" "))
+                    read += len(one)
+                    if read > READ_AT_ONCE:
+                        encode()
+                        read = 0
+        encode()
+        yield pd.DataFrame({"piece": [encoder.id_to_piece(i) for i in pieces], "n": list(pieces.values())}).astype({"piece": "object", "n": "int64"})
+
+    found = documents.select(F.col(text).cast("string").alias("text")).mapInPandas(counted, "piece string, n bigint")
+    return found.groupBy("piece").agg(F.sum("n").alias("n"))
+
+
+def learn_vocabulary(documents: DataFrame, path: str, text: str = "text", smoothing: float = 0.5) -> UnigramVocabulary:
+    """A SentencePiece model's pieces with log-probabilities.
+
+    The scores of a BPE model are merge ranks, under which many short pieces would win.
+    They are replaced by log-probabilities estimated from the pieces' frequencies in the texts.
+    """
+    vocabulary = UnigramVocabulary.load(path)
+    if any(score != int(score) for _, score in vocabulary.pieces):
+        return vocabulary
+    seen = {r["piece"]: r["n"] for r in piece_counts(documents, path, text).collect()}  # at most as many rows as pieces
+    total = sum(seen.values()) + smoothing * len(vocabulary.pieces)
+    return replace(vocabulary, pieces=tuple((piece, math.log((seen.get(piece, 0) + smoothing) / total)) for piece, _ in vocabulary.pieces))
+
+
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary, text: str = "text", out: str = "n_tokens") -> DataFrame:
     """Adds the number of tokens of every whole text."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the vocabulary
@@ -103,7 +154,8 @@ def token_counts_job(spark, data_dir: str, vocabulary: str | None = None) -> Dat
     """Counts the tokens of every document.
 
     ``vocabulary`` is the path of a SentencePiece model, by default the one in the folder
-    named by ``TOKENIZER_DIR``; its scores are taken as unigram log-probabilities.
+    named by ``TOKENIZER_DIR``.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), UnigramVocabulary.load(path)).select("doc_id", "n_tokens")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return count_tokens(documents, learn_vocabulary(documents, path)).select("doc_id", "n_tokens")
