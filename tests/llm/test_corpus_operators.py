@@ -143,16 +143,19 @@ def test_runs_are_compacted_and_known_keys_left_out(spark):
 
 
 def test_token_counts_equal_a_public_tokenizer(documents, texts):
-    from tokenizers import Tokenizer, models, pre_tokenizers
+    from tokenizers import Tokenizer, models, normalizers
 
     # Invented scores with many ties.
-    pieces = [("▁", -2.0), ("▁wo", -2.0), ("wor", -3.0), ("▁w", -1.0), ("or", -1.0), ("rd", -1.0), ("ord", -2.0), ("of", -1.5), ("xx", -1.0), ("x", -0.5)]
+    pieces = [("▁", -2.0), ("▁▁", -2.5), ("▁▁▁", -2.6), ("▁wo", -2.0), ("wor", -3.0), ("▁w", -1.0), ("or", -1.0), ("rd", -1.0), ("ord", -2.0), ("of", -1.5), ("xx", -1.0), ("x", -0.5)]
     pieces += [(c, -3.0) for c in "abcdefghijklmnopqrstuvw0123"]
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], 0, False))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
     vocabulary = token_counts.UnigramVocabulary(tuple(pieces), False)
     got = by_id(token_counts.count_tokens(documents, vocabulary), "n_tokens")
     assert got == {i: (len(tokenizer.encode(t or "").ids),) for i, t in texts.items()}
+    counter = token_counts.PieceCounter(vocabulary)
+    for text in (" a", "a ", "  a", "a   word  of    ", " ", "    ", "a b", " \n  a"):
+        assert counter.text(text) == len(tokenizer.encode(text).ids), text
 
 
 def test_scores_learnt_from_a_corpus_give_the_counts_of_the_model(spark):

@@ -2,8 +2,8 @@
 
 An Aho-Corasick automaton lists the vocabulary pieces that end at each character; the
 best segmentation's score and number of pieces are carried from character to character.
-Ties fall to the longest last piece, as in public unigram tokenizers.  A word's count does not
-depend on its neighbours, so each task counts a distinct word once.
+Ties fall to the longest last piece, as in public unigram tokenizers.  A word's count, with the
+spaces before it, does not depend on its neighbours, so each task counts a distinct word once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,19 @@ UNKNOWN_PENALTY = 10.0
 READ_AT_ONCE = 20_000_000  # characters whose distinct words a task holds
 
 
+def units(text: str) -> list[str]:
+    """Words with the spaces before them, less the one that stands before every unit and before the text."""
+    words = text.split(" ")
+    if "" not in words:
+        return words
+    found, spaces = [], 0
+    for word in words:
+        if word:
+            found.append(" " * spaces + word)
+        spaces = 0 if word else spaces + 1
+    return found + [" " * (spaces - 1)] * (spaces > 0)
+
+
 @dataclass(frozen=True)
 class UnigramVocabulary:
     """Pieces with their log-probabilities; characters outside fall back to their bytes or to one unknown piece."""
@@ -76,13 +89,12 @@ class PieceCounter:
         if not text:
             return 0
         total, counts = 0, self.counts
-        first, *rest = text.split(" ")
-        for word in ([first] if first else []) + rest:
+        for word in units(text):
             n = counts.get(word)
             if n is None:
                 if len(counts) >= self.remembered:
                     counts.clear()
-                n = self.word(SPACE + word)
+                n = self.word(SPACE + word.replace(" ", SPACE))
                 if len(word) < 64:
                     counts[word] = n
             total += n
@@ -111,7 +123,7 @@ def piece_counts(documents: DataFrame, path: str, text: str = "text") -> DataFra
         for batch in batches:
             for one in batch["text"]:
                 if one:
-                    held.update(one.split(" "))
+                    held.update(units(one))
                     read += len(one)
                     if read > READ_AT_ONCE:
                         encode()
