@@ -1,9 +1,11 @@
 """Each corpus query against a plain Python version, on small odd rows."""
 
+import base64
 import hashlib
 import os
 import re
 from collections import Counter
+from pydoc_data.topics import topics
 
 import pytest
 
@@ -227,6 +229,22 @@ def test_secrets(spark, data_dir, texts):
         assert got[i] == (*(sum(f[2] == k for f in found) for k in forms), sha(",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(found))))
 
 
+def test_identifiers_with_capitals_and_digits_are_ordinary(spark):
+    def made_up(i):  # random strings, made up for this test
+        return re.sub("[^A-Za-z0-9]", "", base64.b64encode(hashlib.sha256(str(i).encode()).digest()).decode())[:32]
+
+    prose = [part for topic in topics.values() for part in topic.split("\n\n")]
+    rows = [(f"{part}\nentry {i} token = {made_up(i)} then 2024{i:04}",) for i, part in enumerate(prose)]
+    rows += [(f"case {i} of {i * 7} reads x86_64/R2D2-C3PO/K9-Q7Z4 on day {i}",) for i in range(5)]
+    samples = secrets.labelled_tokens(spark.createDataFrame(rows, "text string")).cache()
+    assert [r["random"] for r in samples.filter("token = 'x86_64/R2D2-C3PO/K9-Q7Z4'").collect()] == [False]
+    ratios = secrets.train_character_models(samples)
+    ordinary = ["MAX_CONCURRENT_CONNECTIONS", "AbstractSingletonProxyFactoryBean", "20270110123456789012"]
+    unseen = [made_up(i) for i in range(1000, 1010)]
+    found = secrets.find_secrets(spark.createDataFrame([(" ".join(ordinary + unseen),)], "text string"), ratios).first()
+    assert [s["value"] for s in found["random"]] == unseen
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     random = [hashlib.sha256(str(i).encode()).hexdigest()[:30] for i in range(40)]  # made up for this test
     plain = ["customer_account_balance", "read_configuration_from_file", "number_of_open_connections", "send_notification_to_users"]

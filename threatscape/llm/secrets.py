@@ -23,6 +23,7 @@ PATTERNS = {
 ASSIGNED = r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 STATES = 128
+MARGIN = 40  # characters on either side of a token that tell its surroundings apart
 
 
 def known_forms(text: Column) -> Column:
@@ -66,26 +67,40 @@ def randomness(token: Column, ratios: list[float]) -> Column:
         pairs, F.lit(0.0), lambda total, p: total + F.get(table, p)) / F.size(pairs)))
 
 
-def find_secrets(documents: DataFrame, ratios: list[float], text: str = "text", threshold: float = 1.0) -> DataFrame:
+def other_tokens(text: Column, known: Column, margin: int = 0) -> Column:
+    """Spans of long tokens that don't overlap the spans of known forms."""
+    return let(F.concat(*(known[kind] for kind in PATTERNS)), lambda taken: F.filter(
+        spans(text, TOKEN, margin), lambda s: ~F.exists(taken, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
+
+
+def find_secrets(documents: DataFrame, ratios: list[float], text: str = "text", threshold: float = 1.5) -> DataFrame:
     """Adds ``known`` (span arrays by form) and ``random`` (spans of other random-looking tokens).
 
     A null text counts as empty.
     """
     found = documents.withColumn("known", known_forms(whole(text)))
-    taken = F.concat(*(F.col(f"known.{kind}") for kind in PATTERNS))
-    fresh = let(taken, lambda known: F.filter(
-        spans(whole(text), TOKEN), lambda s: (randomness(s["value"], ratios) > threshold)
-        & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
+    fresh = F.filter(other_tokens(whole(text), F.col("known")), lambda s: randomness(s["value"], ratios) > threshold)
     return found.withColumn("random", fresh)
 
 
-def labelled_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Samples from a corpus: values in known secret forms are random, long tokens of letters only ordinary."""
-    known = documents.select(F.explode(F.flatten(F.array(*(known_forms(whole(text))[k] for k in PATTERNS)))).alias("s"))
-    secret = known.select(F.regexp_replace("s.value", ASSIGNED, "").alias("token"), F.lit(True).alias("random"))
-    plain = documents.select(F.explode(F.regexp_extract_all(whole(text), F.lit(r"(?<![!-~])[A-Za-z][a-z_-]{7,}(?![!-~])"), F.lit(0))).alias("token"),
-                             F.lit(False).alias("random"))
-    return secret.union(plain)
+def labelled_tokens(documents: DataFrame, text: str = "text", min_texts: int = 3) -> DataFrame:
+    """Samples from a corpus: values in known secret forms are random; words, numbers and recurring tokens are ordinary.
+
+    Neighbouring words also count in the ways that identifiers join them: with underscores,
+    in capitals, with slashes and with capital initials.  Other long tokens are ordinary when they stand in
+    ``min_texts`` different surroundings, so copies of one text prove nothing.
+    """
+    found = documents.select(whole(text).alias("text")).withColumn("known", known_forms(F.col("text")))
+    secret = found.select(F.explode(F.flatten(F.array(*(F.col(f"known.{k}") for k in PATTERNS)))).alias("s")).select(
+        F.regexp_replace("s.value", ASSIGNED, "").alias("token"), F.lit(True).alias("random"))
+    plain = found.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![!-~])(?:[A-Za-z][a-z_-]{7,}|[0-9]{4,})(?![!-~])"), F.lit(0))).alias("token"))
+    phrase = F.lower("phrase")
+    styled = found.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<![!-~])[A-Za-z][a-z]{2,} [a-z]{3,}(?![!-~])"), F.lit(0)))).alias("phrase")).distinct().select(
+        F.explode(F.array(F.translate(phrase, " ", "_"), F.translate(F.upper(phrase), " ", "_"), F.translate(phrase, " ", "/"),
+                          F.replace(F.initcap(phrase), F.lit(" "), F.lit("")))).alias("token"))
+    recurring = found.select(F.explode(other_tokens(F.col("text"), F.col("known"), MARGIN)).alias("s")).groupBy(F.col("s.value").alias("token")).agg(
+        F.count_distinct(F.xxhash64("s.before", "s.after")).alias("texts")).filter(F.col("texts") >= min_texts).select("token")
+    return secret.union(plain.distinct().union(styled).union(recurring).withColumn("random", F.lit(False)))
 
 
 def secrets_job(spark, data_dir: str) -> DataFrame:
