@@ -96,6 +96,14 @@ def test_terms_that_disclose_a_value_are_masked(spark):
     assert rows[10]["sanitised"] == near[10] if len(near) > 10 else rows[10]["terms"] == []
 
 
+def test_distant_terms_disclose_values_that_occur_once(spark):
+    filler = "and many ordinary words follow here before anything else is said " * 5
+    rows = [(i, f"{'A falconer' if i < 5 else 'Somebody'} of town {i} {filler} note {i * i} to person{i}@{'guild' if i < 5 else f'host{i}'}.example now {i}") for i in range(80)]
+    found = {r["doc_id"]: r for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all([s["value"] for s in found[i]["terms"]] == ["falconer"] and "falconer" not in found[i]["sanitised"] for i in range(5))
+    assert all(found[i]["terms"] == [] for i in range(5, 80))
+
+
 def test_licenses(spark, data_dir, texts):
     phrases = dict(licenses.PHRASES)
     got = by_id(licenses.license_scan_job(spark, data_dir), "n_words", "n_base", "first_word", "last_word", "base_labels")

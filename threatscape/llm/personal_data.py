@@ -1,10 +1,11 @@
 """Personal data, and the terms that give it away.
 
-Addresses, card and phone numbers are found by their form.  Terms that stand near a
-protected value may reveal it even when the value itself is masked.  How strongly is
+Addresses, card and phone numbers are found by their form.  Terms in the same document
+may reveal a protected value even when the value itself is masked.  How strongly is
 estimated from the corpus: the pointwise mutual information of term and value, as a
 share of the value's own information content, is the part of the value that the term
-discloses.  Terms above one threshold are generalised, above a second one removed.
+discloses.  Values too rare for an estimate take that of a broader entity, such as their
+mail domain.  Terms above one threshold are generalised, above a second one removed.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"(?<=\s)\p{L}{4,}(?=[\s,.;:])"
-MARGIN = 80
+MIN_LETTERS = 4
+MARGIN = 80  # characters on either side of a value that tell its surroundings apart
 
 
 def _digits(value: Column) -> Column:
@@ -51,24 +52,58 @@ def protected(text: Column) -> Column:
     return F.struct(*(of(kind).alias(kind) for kind in PATTERNS))
 
 
-def disclosing_terms(near: DataFrame, documents: DataFrame, text: str, min_contexts: int, generalise: float) -> DataFrame:
-    """(value, term, disclosure) of terms that disclose a share ``generalise`` or more of a protected value.
+def entities(kind: str, value: Column) -> Column:
+    """The value and ever broader entities that it belongs to: mail name and domain, or prefixes of the number."""
+    if kind == "email":
+        address = F.lower(value)
+        levels = [address, F.concat(F.substring_index(address, "@", 1), F.lit("@")), F.concat(F.lit("@"), F.substring_index(address, "@", -1))]
+    elif kind == "ip":
+        levels = [value, *(F.concat(F.substring_index(value, ".", n), F.lit(".")) for n in (3, 2))]
+    else:
+        levels = [_digits(value), *(F.left(_digits(value), F.lit(n)) for n in ((8, 6, 4) if kind == "card" else (7, 5, 3)))]
+    return F.array(*(F.concat(F.lit(f"{kind} {i} "), level) for i, level in enumerate(levels)))
 
-    ``near`` has a row (_row, value, context, terms) for each protected span.  A pair needs
-    ``min_contexts`` different surroundings, so copies of one text prove nothing.
+
+def masked(text: Column, by: dict[str, str]) -> Column:
+    """The text with its protected values replaced, by kind."""
+    def mask(value: Column, kind: str) -> Column:
+        found = F.array_sort(F.array_distinct(F.transform(f"protected.{kind}", lambda s: s["value"])),
+                             lambda a, b: F.char_length(b) - F.char_length(a))
+        return F.aggregate(found, value, lambda t, one: F.replace(t, one, F.lit(by[kind])))
+
+    return reduce(mask, PATTERNS, text)
+
+
+def disclosing_terms(facts: DataFrame, min_contexts: int, generalise: float) -> DataFrame:
+    """(_row, term, disclosure) of terms that disclose a share ``generalise`` or more of a value in their document.
+
+    ``facts`` has a row (_doc, _row, found, terms) for each document.  A value, and a pair of
+    value and term, needs documents with ``min_contexts`` different surroundings, so copies
+    of one text prove nothing.  A value with fewer takes its next broader entity that has
+    them; one whose broadest entity has fewer, too, is left out.
     """
-    pairs = near.select("_row", "value", F.xxhash64("context").alias("context"), F.explode(F.array_distinct("terms")).alias("term"))
-    joint = staged(pairs.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("_row").alias("both"))
-                   .filter(F.col("contexts") >= min_contexts), "joint")
-    total = documents.count()
-    values = near.groupBy("value").agg(F.count_distinct("_row").alias("with_value"))
-    terms = small_side(staged(joint.select("term").distinct(), "terms"))
-    holding = documents.select(F.explode(F.array_distinct(F.split(F.lower(whole(text)), r"[^\p{L}]+"))).alias("term"))
-    with_term = holding.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log(F.lit(float(total)) / F.col("with_value"))
-    mutual = F.log(F.lit(float(total)) * F.col("both") / (F.col("with_value") * F.col("with_term")))
-    return joint.join(values, "value").join(with_term, "term").filter(information > 0).select(
-        "value", "term", (mutual / information).alias("disclosure")).filter(F.col("disclosure") >= generalise)
+    total = float(facts.count())
+    holders = facts.filter(F.size("found") > 0)
+    values = holders.select("_doc", F.explode("found").alias("one")).select("_doc", "one.*").withColumn("value", F.get("levels", F.lit(0)))
+    support = values.select("_doc", "context", F.explode("levels").alias("entity")).groupBy("entity", "_doc").agg(F.min("context").alias("context")).groupBy(
+        "entity").agg(F.count("*").alias("with_entity"), F.count_distinct("context").alias("contexts")).filter(F.col("contexts") >= min_contexts)
+    chosen = values.select("value", F.posexplode("levels").alias("level", "entity")).distinct().join(support, "entity").groupBy("value").agg(
+        F.min_by(F.struct("entity", "with_entity"), "level").alias("basis")).select("value", "basis.*")
+    held = values.join(chosen, "value").groupBy("_doc", "entity", "with_entity").agg(F.min("context").alias("context"))
+
+    with_term = staged(facts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+                       .filter(F.col("with_term") >= min_contexts), "terms")
+    # A term in more documents than this discloses less, even if all of the entity's documents hold it.
+    most = total * F.pow(F.col("with_entity") / total, F.lit(generalise)) * (1 + 1e-9)
+    pairs = staged(holders.select("_doc", "_row", F.explode("terms").alias("term")).join(small_side(with_term), "term")
+                   .join(held, "_doc").filter(F.col("with_term") <= most), "pairs")
+    information = F.log(total / F.col("with_entity"))
+    mutual = F.log(total * F.col("both") / (F.col("with_entity") * F.col("with_term")))
+    telling = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(
+        F.count("*").alias("both"), F.count_distinct("context").alias("contexts")).filter(
+        (F.col("contexts") >= min_contexts) & (information > 0)).select("entity", "term", (mutual / information).alias("disclosure"))
+    return pairs.select("_row", "entity", "term").join(telling.filter(F.col("disclosure") >= generalise), ["entity", "term"]).groupBy(
+        "_row", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def sanitise(documents: DataFrame, id_column: str = "doc_id", text: str = "text", min_contexts: int = 3,
@@ -80,30 +115,27 @@ def sanitise(documents: DataFrame, id_column: str = "doc_id", text: str = "text"
     text counts as empty.  Rows that repeat an id and text get the same result.
     """
     rows = documents.withColumns({"_row": row_key(id_column, text), "protected": protected(whole(text))})
-    every = F.concat(*(F.col(f"protected.{kind}") for kind in PATTERNS))
-    context = F.lower(F.concat_ws(" ", "span.before", "span.after"))
-    near = staged(rows.select("_row", F.explode(every).alias("span")).select(
-        "_row", F.col("span.value").alias("value"), context.alias("context"),
-        F.regexp_extract_all(context, F.lit(TERM), F.lit(0)).alias("terms")), "near")
-    telling = staged(disclosing_terms(near, documents, text, min_contexts, generalise), "telling")
-    by_row = near.select("_row", "value").distinct().join(telling, "value").groupBy("_row", "term").agg(
-        F.max("disclosure").alias("disclosure")).groupBy("_row").agg(
+
+    def placed(kind: str) -> Column:
+        return F.transform(f"protected.{kind}", lambda s: F.struct(
+            entities(kind, s["value"]).alias("levels"), F.xxhash64(F.lower(s["before"]), F.lower(s["after"])).alias("context")))
+
+    found = F.concat(*(placed(kind) for kind in PATTERNS))
+    terms = F.filter(F.array_distinct(F.split(F.lower(masked(whole(text), dict.fromkeys(PATTERNS, " "))), r"[^\p{L}]+")),
+                     lambda term: (F.char_length(term) >= MIN_LETTERS) & ~term.isin(*PATTERNS))
+    facts = staged(rows.select(F.monotonically_increasing_id().alias("_doc"), "_row", found.alias("found"), terms.alias("terms")), "facts")
+    by_row = disclosing_terms(facts, min_contexts, generalise).groupBy("_row").agg(
         F.collect_set("term").alias("_all"), F.collect_set(F.when(F.col("disclosure") >= remove, F.col("term"))).alias("_gone"))
 
     def either(terms: str) -> Column:
         return F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
 
-    def mask(value: Column, kind: str) -> Column:
-        found = F.array_sort(F.array_distinct(F.transform(f"protected.{kind}", lambda s: s["value"])),
-                             lambda a, b: F.char_length(b) - F.char_length(a))
-        return F.aggregate(found, value, lambda t, one: F.replace(t, one, F.lit(f"[{kind}]")))
-
-    masked = reduce(mask, PATTERNS, whole(text))
-    masked = F.when(F.size("_gone") > 0, F.regexp_replace(masked, either("_gone"), F.lit(""))).otherwise(masked)
-    masked = F.when(F.size("_all") > 0, F.regexp_replace(masked, either("_all"), F.lit("[term]"))).otherwise(masked)
+    clean = masked(whole(text), {kind: f"[{kind}]" for kind in PATTERNS})
+    clean = F.when(F.size("_gone") > 0, F.regexp_replace(clean, either("_gone"), F.lit(""))).otherwise(clean)
+    clean = F.when(F.size("_all") > 0, F.regexp_replace(clean, either("_all"), F.lit("[term]"))).otherwise(clean)
     return rows.join(by_row, "_row", "left").withColumns({
         "terms": F.when(F.size("_all") > 0, spans(whole(text), either("_all"))).otherwise(F.array().cast(SPAN)),
-        "sanitised": masked}).drop("_row", "_all", "_gone")
+        "sanitised": clean}).drop("_row", "_all", "_gone")
 
 
 def personal_data_job(spark, data_dir: str) -> DataFrame:
