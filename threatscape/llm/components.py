@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threatscape.llm.text import staged
@@ -11,12 +11,10 @@ from threatscape.llm.text import staged
 SMALL = 500_000  # rows of two numbers that may be broadcast
 
 
-def _written(links: DataFrame) -> tuple[DataFrame, dict]:
+def _written(links: DataFrame) -> tuple[DataFrame, Row]:
     """The distinct links as a table, and figures that change when the links do."""
-    seen = Observation()
-    links = links.filter("a <> b").distinct().observe(
-        seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
-    return staged(links, "links"), seen.get
+    table = staged(links.filter("a <> b").distinct(), "links")
+    return table, table.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")).first()
 
 
 def components(links: DataFrame) -> DataFrame:
