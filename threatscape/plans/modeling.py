@@ -214,7 +214,10 @@ def _write_predictions(spark: SparkSession, ws: Workspace, name: str, model: Pip
     test = split.where(F.col("is_test")).drop("is_test")
     if model is None:
         train = split.where(~F.col("is_test")).drop("is_test").cache()
-        model = fit_logistic(train)
+        # A model just fitted holds its session through the training summary, which
+        # some sessions can't send to tasks; the saved model has no such link.
+        fit_logistic(train).write().overwrite().save(ws.path(f"models/{name}"))
+        model = PipelineModel.load(ws.path(f"models/{name}"))
         train.unpersist()
     scored = score(model, test, inclusive=False).select(KEY, LABEL, "probability", "prediction")
     scored.write.mode("overwrite").parquet(path)
