@@ -36,14 +36,14 @@ def test_texts_of_one_word_take_few_steps():
 
 def test_odd_rows_keep_their_columns(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, " \t\n", "c"), (4, "go on\tand on and on and on and on", "d"), (4, "x", "e"), (4, "x", "e"),
-            (5, "é é " * 6, "f")]
+            (5, "\u00e9\u00a0x " * 6, "f")]
     frame = spark.createDataFrame(rows, "doc_id int, text string, runs string")
     got = {(r["doc_id"], r["text"], r["runs"]): r["found"] for r in frame.select("*", periodic_runs("text").alias("found")).collect()}
     assert set(got) == set(rows)
     assert got[rows[0]]["collapsed"] == got[rows[2]]["collapsed"] == "" and got[rows[2]]["runs"] == []
     assert got[rows[3]]["collapsed"] == "go on and" and [tuple(r) for r in got[rows[3]]["runs"]] == [(1, 9, 2)]
-    assert got[rows[6]]["collapsed"] == "é é"
+    assert got[rows[6]]["collapsed"] == "\u00e9\u00a0x"
     assert frame.filter("false").select(periodic_runs("text")).count() == 0
     report = {r["doc_id"]: r for r in run_report(frame).collect()}
     assert report[1]["start"] is None and report[1]["n_runs"] == 0
-    assert tuple(report[5])[1:6] == (1, 0, 12, 1, 12000)
+    assert tuple(report[5])[1:6] == (1, 0, 6, 1, 6000)
