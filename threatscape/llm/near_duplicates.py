@@ -23,29 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatscape.llm.components import components
+from threatscape.llm.rolling import BASE, Stretches, mixed
 from threatscape.llm.text import small_side, staged
 
-_random = np.random.default_rng(20_24)
-_BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
-
-
-def _power(kind: str, base: np.uint64, length: int) -> np.ndarray:
-    """The first powers of an odd number modulo 2**64, kept for the next text."""
-    if len(_powers[kind]) < length:
-        steps = np.full(max(length, 2 * len(_powers[kind])), base, np.uint64)
-        steps[0] = 1
-        _powers[kind] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[kind][:length]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
-    return x ^ (x >> np.uint64(33))
-
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's runs of ``size`` words, A to Z lower-cased.
@@ -57,13 +37,11 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     if not parts:
         return np.empty(0, np.uint64)
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power("up", _BASE, len(data)), dtype=np.uint64, out=sums[1:])
     ends = np.flatnonzero(data == 32) + 1
     starts = np.concatenate(([0], ends[:-1]))
     run = min(size, len(ends))
     starts, ends = starts[: len(ends) - run + 1], ends[run - 1:]
-    ordered = np.sort(_mixed((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data))[starts]))
+    ordered = np.sort(Stretches(data).hashes(starts, ends))
     return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
 
 
@@ -72,12 +50,12 @@ def _sketch(shingles: np.ndarray, width: int, rows: int, seeds: np.ndarray) -> n
     lows = np.full(len(seeds), np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):  # a long text takes no more memory than a short one
         part = shingles[at: at + 4096]
-        hashed = (part[None, :] ^ seeds[:, None]) * _BASE
+        hashed = (part[None, :] ^ seeds[:, None]) * BASE
         hashed ^= hashed >> np.uint64(32)
         np.minimum(lows, (hashed * np.uint64(0xD6E8FEB86659FD93)).min(axis=1), out=lows)
     joined = np.zeros(2 * width, np.uint64)
     for column in lows.reshape(2 * width, rows).T:
-        joined = _mixed(joined * np.uint64(31) + column + np.uint64(1))
+        joined = mixed(joined * np.uint64(31) + column + np.uint64(1))
     return joined
 
 
@@ -91,7 +69,7 @@ def sketches(documents: DataFrame, id_column: str, text: str, size: int, width:
             for node, value in zip(batch["node"], batch["text"], strict=True):
                 own = shingle_set(value, size)
                 if len(own):
-                    same = f"{len(own):x}-{int(own.sum(dtype=np.uint64)):x}-{int(_mixed(own ^ _BASE).sum(dtype=np.uint64)):x}"
+                    same = f"{len(own):x}-{int(own.sum(dtype=np.uint64)):x}-{int(mixed(own ^ BASE).sum(dtype=np.uint64)):x}"
                     out.append((node, len(own), same, _sketch(own, width, rows, seeds).view(np.int64)))
                 else:
                     out.append((node, 0, None, None))
