@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatscape.llm.rolling import Stretches
-from threatscape.llm.text import small_side, staged
+from threatscape.llm.text import discard, small_side, staged
 
 HEAD = 32  # bytes
 SPAN = "doc bigint, start int, windows int"
@@ -82,7 +82,7 @@ class SuffixIndex:
         """Adds documents (doc, text) that come after all earlier ones.
 
         Returns their windows that repeat, as (doc, start, windows), and the entries, old and
-        new, that share their head with a different entry: (doc, start, windows, head, old).
+        new, that share their head with a different entry: (doc, start, windows, head).
         """
         new = staged(documents.mapInPandas(_suffix_array(self.size), f"head bigint, body bigint, {SPAN}"), "suffixes")
         arrays = [new.filter("head is not null").withColumn("level", F.lit(-1))]
@@ -92,10 +92,12 @@ class SuffixIndex:
         scanned = staged(by_head.withColumn("first", F.row_number().over(same) == 1).withColumn(
             "bodies", F.count_if("first").over(Window.partitionBy("head"))), "scanned")
         span = ["doc", "start", "windows"]
-        repeated = new.filter("head is null").select(*span).union(scanned.filter("not first").select(*span))
-        unclear = scanned.filter("first and bodies > 1").select(*span, "head", (F.col("level") >= 0).alias("old"))
+        repeated = staged(new.filter("head is null").select(*span).union(scanned.filter("not first").select(*span)), "repeated")
+        unclear = staged(scanned.filter("first and bodies > 1").select(*span, "head"), "unclear")
 
         free = self.levels.index(None) if None in self.levels else len(self.levels)
+        for merged in (new, *self.levels[:free]):
+            discard(merged)
         self.levels[: free + 1] = [None] * free + [scanned.filter(F.col("first") & (F.col("level") < free)).drop("level", "first", "bodies")]
         return repeated, unclear
 
@@ -167,7 +169,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     for low, high in zip([None, *cuts], [*cuts, None], strict=True):
         part = single.filter((F.lit(True) if low is None else F.col("doc") > low) & (F.lit(True) if high is None else F.col("doc") <= high))
         found.append(index.add(part))
-    unclear = reduce(DataFrame.union, (u for _, u in found)).select("doc", "start", "windows", "head").distinct()
+    unclear = reduce(DataFrame.union, (u for _, u in found)).distinct()
     spans = reduce(DataFrame.union, (r for r, _ in found)).union(staged(compared(unclear, single, size), "compared"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -83,6 +83,15 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Deletes a table that ``staged`` wrote, once nothing reads it any more; filtered ones go whole."""
+    spark = table.sparkSession
+    files = table.inputFiles()
+    if files:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(files[0]).getParent()
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def within(frame: DataFrame, rows: int) -> bool:
     """Whether the table has at most so many rows; reads no further than that."""
     return frame.limit(rows + 1).count() <= rows
