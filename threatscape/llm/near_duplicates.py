@@ -8,9 +8,11 @@ minima.  With the defaults, two documents of similarity 0.85 share a key with
 probability 0.9997 or more, and of similarity 0.8 with 0.998.
 
 Documents with equal sets are joined first and stand for each other afterwards.
-Within a key, members are compared with one pivot, then those that this left outside
-the pivot's component with the whole key, so that a large group of near copies costs
-comparisons in proportion to its size.  Every link is confirmed on the full sets.
+Within a key, members are compared with one pivot, and those that this leaves outside its
+component with the most typical member.  What is left can rarely be similar to anything:
+shingles that only one member has lower the similarity it can reach.  Members that could
+still reach the threshold are compared with the whole key.  Every link is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -139,6 +141,33 @@ def confirmed_in_blocks(pairs: DataFrame, documents: DataFrame, id_column: str,
     return dealt.groupBy("task").cogroup(wanted.groupBy("place")).applyInPandas(alike, "a bigint, b bigint")
 
 
+def _placed(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of shared keys with the component that the links put them in, and that of their key's pivot."""
+    grouped = small_side(staged(components(links), "groups"))
+
+    def of(node: str, name: str) -> DataFrame:
+        return grouped.select(F.col("node").alias(node), F.col("component").alias(name))
+
+    return staged(shared.join(of("node", "own"), "node", "left").join(of("pivot", "main"), "pivot", "left").select(
+        "key", "node", "n", F.coalesce("own", "node").alias("own"), F.coalesce("main", "pivot").alias("main")), "placed")
+
+
+def _rare_shingles(members: DataFrame, documents: DataFrame, id_column: str, text: str, size: int) -> DataFrame:
+    """How many shingles of each member's set no other member has: (node, rare)."""
+    def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, size) for t in batch["text"]]
+            held = pd.DataFrame({"shingle": np.concatenate(sets).view(np.int64), "node": np.repeat(batch["node"].to_numpy(), list(map(len, sets)))})
+            # Shingles with two holders among these rows are settled: two rows of each suffice.
+            yield held[held.groupby("shingle").cumcount() < 2]
+
+    nodes = small_side(staged(members.select("node").distinct(), "compared"))
+    texts = documents.select(F.col(id_column).cast("bigint").alias("node"), F.col(text).cast("string").alias("text")).join(nodes, "node")
+    single = texts.mapInPandas(exploded, "shingle bigint, node bigint").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("last")).filter("node = last")
+    return nodes.join(single.groupBy("node").agg(F.count("*").alias("rare")), "node", "left").select("node", F.coalesce("rare", F.lit(0)).alias("rare"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str = "text", size: int = 5,
                     percent: int = 80, width: int = 10, rows: int = 3) -> DataFrame:
     """Groups of near-duplicate documents: (id, n_shingles, component_id, kept).
@@ -159,21 +188,31 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
 
     first = shared.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = staged(confirmed(staged(first, "pairs"), documents, id_column, text, size, percent), "confirmed")
+    placed = _placed(shared, links)
+    open_keys = placed.filter("own <> main").select("key").distinct()
+    members = placed.join(open_keys, "key", "left_semi").join(_rare_shingles(placed.join(open_keys, "key", "left_semi"), documents, id_column, text, size), "node")
+    members = staged(members.select("key", "n", "rare", F.col("node"), "own"), "members")
+
+    # The member with the fewest shingles of its own is the one that most others are like.
+    typical = members.groupBy("key").agg(F.min_by(F.struct("node", "own", "n"), F.struct(F.col("rare") / F.col("n"), "node")).alias("b"))
+    tried = members.join(typical, "key").filter((F.col("own") != F.col("b.own")) & (100 * F.least("n", "b.n") >= percent * F.greatest("n", "b.n")))
+    tried = staged(tried.select(F.least("node", "b.node").alias("a"), F.greatest("node", "b.node").alias("b")).distinct(), "pairs")
+    links = links.union(staged(confirmed_in_blocks(tried, documents, id_column, text, size, percent), "confirmed"))
     grouped = small_side(staged(components(links), "groups"))
-
-    def of(node: str, name: str) -> DataFrame:
-        return grouped.select(F.col("node").alias(node), F.col("component").alias(name))
-
-    placed = staged(shared.join(of("node", "own"), "node", "left").join(of("pivot", "main"), "pivot", "left").select(
-        "key", "node", "n", F.coalesce("own", "node").alias("own"), F.coalesce("main", "pivot").alias("main")), "placed")
+    members = members.drop("own").join(grouped.withColumnRenamed("component", "own"), "node", "left").withColumn("own", F.coalesce("own", "node"))
+    main = members.join(typical.select("key", "b.node"), ["key", "node"]).select("key", F.col("own").alias("main"))
+    least = members.groupBy("key").agg(F.min("n").alias("least"))
+    placed = staged(members.join(main, "key").join(least, "key"), "placed")
 
     def member(side: str) -> list[Column]:
-        return [F.col("key"), *(F.col(c).alias(f"{side}_{c}") for c in ("node", "own", "n"))]
-
-    # Sets whose sizes differ too much can't be similar enough, whatever they hold.
-    outside = placed.filter("own <> main").select(*member("a"))
-    rest = outside.join(placed.select(*member("b")), "key").filter(
-        (F.col("a_own") != F.col("b_own")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")))
+        return [F.col("key"), *(F.col(c).alias(f"{side}_{c}") for c in ("node", "own", "n", "rare"))]
+
+    # Shingles that no other member has are in no intersection, and in every union.
+    could = 100 * (F.col("n") - F.col("rare")) >= percent * (F.greatest("least", F.col("n") - F.col("rare")) + F.col("rare"))
+    outside = placed.filter("own <> main").filter(could).select(*member("a"))
+    most = F.least(F.col("a_n") - F.col("a_rare"), F.col("b_n") - F.col("b_rare"))
+    rest = outside.join(placed.filter(could).select(*member("b")), "key").filter(
+        (F.col("a_own") != F.col("b_own")) & (100 * most >= percent * (F.col("a_n") + F.col("b_n") - most)))
     rest = staged(rest.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct(), "pairs")
     more = confirmed_in_blocks(rest, documents, id_column, text, size, percent)
 
