@@ -1,10 +1,14 @@
+import csv
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from threatscape.sources.csv_export import write_csv
+from threatscape.sources.delimited import read_delimited
 from threatscape.sources.exports import load_assessments, load_occurrences
-from threatscape.sources.tables import read_delimited
 
 
 def write_text(name, text):
@@ -36,3 +40,36 @@ def test_tab_export_keeps_country_text(spark):
     rows = occ.orderBy("gbifid").collect()
     assert [(r.gbifid, r.country, r.latitude) for r in rows] == [(1, None, 1.5)]
     assert occ.where(F.col("scientific_name_clean") == "aus bus").count() == 1
+
+
+@pytest.mark.parametrize("split", ["97b", "4000b"])
+@pytest.mark.parametrize("sep", [",", "\t"])
+def test_files_are_cut_at_record_ends(spark, split, sep):
+    """Made-up text full of quotes, separators and line breaks, in splits that end anywhere."""
+    rng = random.Random(split + sep)
+    parts = ['"', "\n", "\r\n", ",", "\t", " ", "word", "\u00e9\u4e2d", '""', "'", "\\"]
+    rows = [(str(i), "".join(rng.choice(parts) for _ in range(rng.choice([0, 1, 3, 12, 90]))) or None, "end" if i % 3 else None) for i in range(400)]
+    folder = tempfile.mkdtemp(prefix="delim-")
+    for n, order in enumerate(((0, 1, 2), (2, 0, 1))):
+        with open(f"{folder}/{n}.txt", "w", encoding="utf-8", newline="") as out:
+            writer = csv.writer(out, delimiter=sep, lineterminator="\n")
+            writer.writerow([("id", " Some Text ", "last")[c] for c in order])
+            writer.writerows([row[c] for c in order] for row in rows[n::2])
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        read = read_delimited(spark, folder, sep)
+        assert read.columns == ["last", "id", "some_text"] or read.columns == ["id", "some_text", "last"]
+        assert sorted(map(tuple, read.select("id", "some_text", "last").collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+
+
+def test_export_quotes_only_what_needs_it(spark):
+    frame = spark.createDataFrame([(1, " outer ", 1.5), (2, "", None), (3, None, 2.0), (4, 'a "b", c', 0.1), (5, "plain text", 3.0)], "id int, name string, x double")
+    folder = tempfile.mkdtemp(prefix="export-") + "/out"
+    write_csv(frame.coalesce(1), folder)
+    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
+    assert text.splitlines() == ["id,name,x", '1," outer ",1.5', '2,"",', "3,,2.0", '4,"a ""b"", c",0.1', "5,plain text,3.0"]
+    write_csv(frame.filter("false"), folder, replace=True)
+    assert read_delimited(spark, folder).columns == ["id", "name", "x"]

@@ -1,4 +1,4 @@
-"""Declared schemas of the raw exports and a reader for a folder of them.
+"""Declared schemas of the raw tables and a reader for a folder of them.
 
 Every raw table is read with its declared schema, so a scan never infers types
 and Catalyst can prune columns and push filters down to the Parquet reader.
@@ -90,18 +90,3 @@ def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-
-
-def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """A delimited export (comma- or tab-separated) with a header, every column as text.
-
-    Nothing is inferred: columns stay strings, so codes such as ``NA`` (a
-    country) or ``1`` next to blanks keep their text, and each reader applies its
-    own missing-value and number rules.  Quoted fields may span lines.  Headers
-    are normalised (trimmed, lower-cased, spaces to underscores).
-    """
-    raw = (spark.read.option("header", "true").option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("multiLine", "true").option("inferSchema", "false")
-           .option("nullValue", None).option("emptyValue", "")
-           .csv(path))
-    return normalize_headers(raw)
