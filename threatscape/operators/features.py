@@ -70,7 +70,7 @@ def occurrence_features(sightings: DataFrame) -> DataFrame:
 
     Input is the output of ``load_occurrences``.  The spread is the product of
     the latitude and longitude ranges in square degrees; a single sighting
-    gives 0.  Countries are counted as distinct non-null values.
+    gives 0, and so do sightings without coordinates.  Countries are counted as distinct non-null values.
     """
     agg = sightings.groupBy("scientific_name_clean").agg(
         F.count(F.lit(1)).alias("gbif_occurrence_count"),
@@ -87,7 +87,7 @@ def with_spread(agg: DataFrame) -> DataFrame:
     return (agg
             .withColumn("gbif_lat_range", F.col("lat_max") - F.col("lat_min"))
             .withColumn("gbif_lon_range", F.col("lon_max") - F.col("lon_min"))
-            .withColumn("gbif_geo_spread", F.col("gbif_lat_range") * F.col("gbif_lon_range"))
+            .withColumn("gbif_geo_spread", F.coalesce(F.col("gbif_lat_range") * F.col("gbif_lon_range"), F.lit(0.0)))
             .select(*OCCURRENCE_FEATURE_COLUMNS))
 
 

@@ -6,7 +6,8 @@ and scoring read them back, the way the batch job's export feeds the dashboard.
 Within one Spark application a table is built once and reused, as long as the
 exports stay the same.  When they change, or a build is asked for, every table
 is built anew in another folder: results always match the current inputs, and
-a DataFrame made before goes on reading the tables it was made from.
+a DataFrame made before goes on reading the tables it was made from.  Folders
+carry the application's id, so applications never write to each other's tables.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from threatscape.session import workspace_for
 SOURCES = ("assessments", "range_files", "range_basins", "occurrences")
 _builds: dict[tuple[str, str], int] = {}
 _current: dict[tuple[str, str, str], bool] = {}
+_made: list[str] = []  # folders of this process's builds
 # Held while a table is built and written, so concurrent jobs of one
 # application do not write the same path twice.
 publish_lock = threading.RLock()
@@ -76,7 +78,25 @@ def exports_version(spark: SparkSession, data_dir: str) -> str:
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
     root = workspace_for(spark, data_dir)
     build = _builds.get((spark.sparkContext.applicationId, root), 0)
-    return Workspace(f"{root}/{exports_version(spark, data_dir)}-{build}")
+    ws = Workspace(f"{root}/{exports_version(spark, data_dir)}-{spark.sparkContext.applicationId}-{build}")
+    if ws.root not in _made:
+        _made.append(ws.root)
+    return ws
+
+
+def remove_old_builds(spark: SparkSession, data_dir: str) -> list[str]:
+    """Deletes the tables that this application built from a data folder before its current ones.
+
+    DataFrames that still read them fail from then on.  Returns the deleted folders.
+    """
+    current, parent = workspace(spark, data_dir).root, workspace_for(spark, data_dir)
+    old = [folder for folder in _made if folder.startswith(f"{parent}/") and folder != current and spark.sparkContext.applicationId in folder]
+    with publish_lock:
+        for folder in old:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _made.remove(folder)
+    return old
 
 
 def start_build(spark: SparkSession, data_dir: str) -> None:

@@ -8,7 +8,7 @@ shown as 'Unknown'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatscape.functions import STATUS_CODES, one_decimal, status_label, strip_space, threatened_status
@@ -113,6 +113,18 @@ def group_ranking(rows: DataFrame, level: str = "class_final", min_size: int = 5
     return rank_groups(group_rates(rows, level, min_size), k)
 
 
+def ranking_by_size(rows: DataFrame, level: str = "order_final", sizes: tuple[int, int, int] = (10, 500, 10), k: int = 20) -> DataFrame:
+    """The group ranking at every minimum size from the first to the last of ``sizes``, by its step.
+
+    Groups are counted once; each then takes part in the rankings whose minimum it reaches.
+    """
+    low, high, step = sizes
+    rates = group_rates(rows, level, low).withColumn("min_size", F.explode(F.sequence(F.lit(low), F.least(F.col("n_species"), F.lit(high)).cast("int"), F.lit(step))))
+    order = Window.partitionBy("min_size").orderBy(F.desc("threatened_rate"), F.desc("n_species"), "group_value")
+    return rates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "min_size", "rank", "group_value", "n_species", "threatened_rate", (100 * F.col("threatened_rate")).alias("threatened_pct"))
+
+
 def quantile_edges(rows: DataFrame, approximate: bool = False) -> tuple[int, list[float]]:
     m = mapped(rows)
     n, edges = approx_quantiles(m, "log_range_area") if approximate else exact_quantiles(m, "log_range_area")
@@ -280,6 +292,11 @@ def group_ranking_job(spark, data_dir, level="class_final", min_size=50):
     return group_ranking(served_rows(spark, data_dir), level, min_size)
 
 
+def order_ranking_by_size_job(spark, data_dir):
+    """Orders ranked by threatened rate at minimum sizes of 10, 20 and so on to 500."""
+    return ranking_by_size(served_rows(spark, data_dir))
+
+
 def flagship_ranking_job(spark, data_dir):
     """Class ranking with a minimum group size of 10."""
     return group_ranking(served_rows(spark, data_dir), "class_final", 10)

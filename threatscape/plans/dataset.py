@@ -133,8 +133,12 @@ def merge_with_ranges(assessments: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def label_and_fill(merged: DataFrame) -> DataFrame:
-    """DD dropped; threatened label; range measures zero-filled; log features."""
-    df = merged.where(F.col("category_final") != "DD")
+    """Assessments with a usable status, that is without DD, with label and measures."""
+    return with_measures(merged.where(F.col("category_final") != "DD"))
+
+
+def with_measures(df: DataFrame) -> DataFrame:
+    """Threatened label; range measures zero-filled; log features."""
     fills = {c: F.coalesce(F.col(c).cast(t), F.lit(0).cast(t)) for c, t in RANGE_ZERO_FILLS}
     fills = {c: (F.when(F.isnan(v), F.lit(0.0)).otherwise(v) if t == "double" else v)
              for (c, t), v in zip(RANGE_ZERO_FILLS, fills.values())}
@@ -143,13 +147,14 @@ def label_and_fill(merged: DataFrame) -> DataFrame:
 
 
 def add_occurrences(df: DataFrame, occ: DataFrame | None) -> DataFrame:
-    """Occurrence features left-joined on the key; counts and spread zero-filled."""
+    """Occurrence features left-joined on the key; counts and spread zero-filled.
+
+    Without an occurrence source these columns are null: nothing is known of sightings.
+    """
     if occ is None:
-        spark = df.sparkSession
-        schema = ("scientific_name_clean string, gbif_occurrence_count bigint, gbif_country_count bigint, "
-                  "lat_min double, lat_max double, lon_min double, lon_max double, "
-                  "gbif_lat_range double, gbif_lon_range double, gbif_geo_spread double")
-        occ = spark.createDataFrame([], schema)
+        kinds = {**dict.fromkeys(OCCURRENCE_FEATURE_COLUMNS[1:], "double"), **dict(OCCURRENCE_ZERO_FILLS),
+                 **{c: "double" for c, _ in OCCURRENCE_LOG_FEATURES}}
+        return df.withColumns({c: F.lit(None).cast(t) for c, t in kinds.items()}).select(*DATASET_COLUMNS)
     check_no_collision(df, occ, KEY)
     out = df.join(occ, KEY, "left")
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(t)) for c, t in OCCURRENCE_ZERO_FILLS})
@@ -157,6 +162,23 @@ def add_occurrences(df: DataFrame, occ: DataFrame | None) -> DataFrame:
     return out.select(*DATASET_COLUMNS)
 
 
+def sighting_features(occurrences: DataFrame | None) -> DataFrame | None:
+    """Features of an occurrence source, or None when there is none or it names no species."""
+    if occurrences is None or not names_species(occurrences):
+        return None
+    return occurrence_features(load_occurrences(occurrences))
+
+
+def dataset_of(assessments: DataFrame, records: DataFrame | None, occurrences: DataFrame | None) -> DataFrame:
+    """The dataset made from raw assessments, range records and raw occurrences.
+
+    Optional sources may be None, and each may lack optional columns or name them
+    differently: what is used follows from the columns that a source has.
+    """
+    ranges = range_features(range_records_from(None, None)[0] if records is None else records)
+    return add_occurrences(label_and_fill(merge_with_ranges(load_assessments(assessments), ranges)), sighting_features(occurrences))
+
+
 # ------------------------------------------------------------------ publishing
 
 def _sources(spark: SparkSession, data_dir: str):
@@ -196,11 +218,7 @@ def publish_dataset(spark: SparkSession, data_dir: str) -> Workspace:
     with publish_lock:
         if not is_current(spark, ws, "dataset"):
             raw, _, _, occurrences = _sources(spark, data_dir)
-            records = spark.read.parquet(ws.range_records)
-            merged = merge_with_ranges(load_assessments(raw), range_features(records))
-            occ = occurrence_features(load_occurrences(occurrences)) if occurrences is not None and names_species(occurrences) else None
-            dataset = add_occurrences(label_and_fill(merged), occ)
-            dataset.write.mode("overwrite").parquet(ws.dataset)
+            dataset_of(raw, spark.read.parquet(ws.range_records), occurrences).write.mode("overwrite").parquet(ws.dataset)
             published = spark.read.parquet(ws.dataset)
             write_csv(published, ws.dataset_csv, replace=True)
             mark_current(spark, ws, "dataset")
@@ -235,6 +253,17 @@ def published_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
+def range_records_before(spark: SparkSession, data_dir: str, cut_off: str) -> DataFrame:
+    """Range records as they were when only files modified before ``cut_off`` were there."""
+    ws = publish_range_records(spark, data_dir)
+    _, files, basins, _ = _sources(spark, data_dir)
+    if files is None:
+        return spark.read.parquet(ws.range_records)
+    early = files.where(F.col("modified") < F.lit(cut_off).cast("timestamp")).select("path")
+    decoded = spark.read.parquet(ws.path("range_file_decoded")).join(early, "path", "left_semi")
+    return range_records_from(files, basins, (decoded, spark.createDataFrame([], "path string, reason string")))[0]
+
+
 def ingest_range_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed records of every decodable range-map attribute file."""
     return published_file_records(spark, data_dir).select(*[n for n, _ in RANGE_COLUMNS])

@@ -81,13 +81,14 @@ def names_species(raw: DataFrame) -> bool:
     return first_present(normalize_headers(raw).columns, SPECIES_CANDIDATES) is not None
 
 
-def load_occurrences(raw: DataFrame) -> DataFrame:
+def load_occurrences(raw: DataFrame, *keep: str) -> DataFrame:
     """Sightings with a species key and parseable coordinates.
 
     Headers are lower-cased; species, latitude, longitude and country come from
     the first present candidate column.  Rows without a species are dropped; when
     both coordinate columns exist, rows whose coordinates do not parse are dropped
-    too; without them no country counts either.  No range check is applied.
+    too; without them no country counts either.  No range check is applied.  Columns
+    named in ``keep`` stay as they are.
     """
     df = normalize_headers(raw)
     species = first_present(df.columns, SPECIES_CANDIDATES)
@@ -103,6 +104,7 @@ def load_occurrences(raw: DataFrame) -> DataFrame:
         (parse_number(missing_to_null(F.col(lat))) if lat else F.lit(None).cast("double")).alias("latitude"),
         (parse_number(missing_to_null(F.col(lon))) if lon else F.lit(None).cast("double")).alias("longitude"),
         (missing_to_null(F.col(country)) if country and lat and lon else F.lit(None).cast("string")).alias("country"),
+        *keep,
     ).where(F.col("scientific_name_clean").isNotNull())
     if lat and lon:
         out = out.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
