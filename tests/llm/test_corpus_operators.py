@@ -261,3 +261,20 @@ def test_random_strings_are_told_from_identifiers(spark):
     unseen = "Q" + hashlib.sha256(b"other").hexdigest()[:21].replace("a", "Z")
     frame = spark.createDataFrame([(f"use {unseen} in account_configuration_number",)], "text string")
     assert [s["value"] for s in secrets.find_secrets(frame, ratios, threshold=0.5).first()["random"]] == [unseen]
+
+
+def test_long_contact_lists_take_time_in_proportion(spark):
+    """Made-up addresses: ten times as many take about ten times as long."""
+    import time
+
+    spent = []
+    for n in (3_000, 30_000):
+        text = " ".join(f"person{i}@example{i % 977}.org" for i in range(n))
+        frame = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+        found = frame.select(personal_data.protected(frame.text).alias("protected"), personal_data.masked(frame.text, dict.fromkeys(personal_data.PATTERNS, "*")).alias("masked"))
+        began = time.monotonic()
+        row = found.first()
+        spent.append(time.monotonic() - began)
+        assert len(row["protected"]["email"]) == n and row["masked"] == " ".join("*" * n)
+        assert all(text[s["start"]: s["end"]] == s["value"] for s in row["protected"]["email"][::97])
+    assert spent[1] < 40 * spent[0]

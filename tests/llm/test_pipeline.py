@@ -33,3 +33,13 @@ def test_one_of_many_copies_survives_line_and_near_duplicate_removal(spark):
     kept = {r["doc_id"]: (r["text"], r["n_chars"]) for r in docs.collect()}
     assert kept[0] == (copied, len(copied)) and not set(kept) & set(range(1, 12))
     assert kept[20] == ("own words number 0", 18)
+
+
+def test_columns_named_like_results_stay_as_they_are(spark, data_dir):
+    names = ["score", "predicted", "statistics", "n_lines", "n_dropped", "kept_text", "n_words", "n_hit", "items", "contaminated", "component_id", "kept"]
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").drop("kept")
+    docs = docs.select("*", *(corpus_pipeline.F.concat(corpus_pipeline.F.lit(name), "doc_id").alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, data_dir)
+        assert out.dtypes == docs.dtypes, name
+        assert all(row[c] == f"{c}{row['doc_id']}" for row in out.select("doc_id", *names).collect() for c in names), name

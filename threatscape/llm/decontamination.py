@@ -34,7 +34,7 @@ def item_windows(benchmark: DataFrame, item: str, text: str, window: int) -> Dat
 
 def contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
                   item: str = "item_id", item_text: str = "text", window: int = 13, percent: int = 5) -> DataFrame:
-    """Adds ``n_words``, ``n_hit``, ``items`` and ``contaminated`` to the documents.
+    """Adds ``n_words``, ``n_hit``, ``items`` and ``contaminated``, in place of columns with these names.
 
     A word is hit if it lies inside an occurrence of a benchmark window.  ``items`` lists
     the ids, as sorted strings, of the items with such windows.  A document is contaminated
@@ -74,7 +74,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "
             F.array_sort(F.array_compact(F.array_distinct(F.transform(found, lambda p: p["item"])))).alias("items")))
 
     return joined.withColumn("_found", let(tokens, judged)).select(
-        *documents.columns, "_found.*",
+        *(c for c in documents.columns if c not in ("n_words", "n_hit", "items", "contaminated")), "_found.*",
         ((F.col("_found.n_hit") > 0) & (100 * F.col("_found.n_hit") >= percent * F.col("_found.n_words"))).alias("contaminated"))
 
 

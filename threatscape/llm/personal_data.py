@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatscape.llm.text import SPAN, row_key, small_side, spans, staged, whole
+from threatscape.llm.text import SPAN, let, row_key, small_side, spans, staged, whole
 
 LOCAL = "A-Za-z0-9._%+-"
 # Form of each kind, in the order in which spans are listed.  A run that failed is not
@@ -65,11 +65,15 @@ def entities(kind: str, value: Column) -> Column:
 
 
 def masked(text: Column, by: dict[str, str]) -> Column:
-    """The text with its protected values replaced, by kind."""
+    """The text with its protected values replaced, one kind after the other."""
     def mask(value: Column, kind: str) -> Column:
-        found = F.array_sort(F.array_distinct(F.transform(f"protected.{kind}", lambda s: s["value"])),
-                             lambda a, b: F.char_length(b) - F.char_length(a))
-        return F.aggregate(found, value, lambda t, one: F.replace(t, one, F.lit(by[kind])))
+        def joined(text: Column) -> Column:
+            gaps = F.split(text, PATTERNS[kind])
+            return let(gaps, lambda gaps: F.array_join(F.concat(F.array(F.get(gaps, F.lit(0))), F.transform(
+                F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)),
+                lambda found, i: F.concat(F.when(VALID[kind](found), F.lit(by[kind])).otherwise(found), F.get(gaps, i + 1)))), ""))
+
+        return let(value, lambda text: F.when(text.contains(HINT[kind]), joined(text)).otherwise(text))
 
     return reduce(mask, PATTERNS, text)
 

@@ -43,6 +43,39 @@ def row_key(id_column: str, text: str) -> Column:
     return F.struct(F.xxhash64(*parts).alias("wide"), F.hash(*parts).alias("narrow"))
 
 
+def running_sums(numbers: Column, block: int = 128) -> Column:
+    """The sum of an array's first 1, 2, 3 ... numbers.
+
+    Appending to an array copies it, so only the sums of whole blocks are gathered that way;
+    each place adds at most a block to them.  Time grows with the array, not with its square.
+    """
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+
+    def sums(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / block).cast("int")), lambda i: total(F.slice(values, i * block + 1, F.lit(block))))
+        before = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), lambda so_far, n: F.concat(so_far, F.array(F.element_at(so_far, -1) + n)))
+        return let(before, lambda known: F.transform(values, lambda _, i: F.get(known, F.floor(i / block).cast("int")) + total(
+            F.slice(values, F.floor(i / block).cast("int") * block + 1, i % block + 1))))
+
+    return let(numbers, sums)
+
+
+def set_aside(documents: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """Packs all columns but the ``used`` ones away, so that no operator's own columns can clash with them.
+
+    Returns the packed documents, and a function that unpacks what an operator made of them,
+    with the columns as they were and any further ones it is given.
+    """
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in used]
+    packed = documents.select(*used, *([F.struct(*others).alias("_others")] if others else []))
+
+    def restored(result: DataFrame, *more: str | Column) -> DataFrame:
+        return result.select(*(F.col(c) if c in used else F.col(f"_others.`{c}`") for c in documents.columns), *more)
+
+    return packed, restored
+
+
 def spans(text: Column, pattern: str | Column, margin: int = 0) -> Column:
     """Leftmost non-overlapping matches with their places in code points.
 
@@ -52,16 +85,13 @@ def spans(text: Column, pattern: str | Column, margin: int = 0) -> Column:
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
 
     def place(found: Column, gaps: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            start = state["at"] + F.char_length(F.get(gaps, i))
-            end = start + F.char_length(F.get(found, i))
-            one = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"),
-                           F.right(F.get(gaps, i), F.lit(margin)).alias("before"),
-                           F.left(F.get(gaps, i + 1), F.lit(margin)).alias("after"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
-
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda state: state["spans"])
+        def of(starts: Column) -> Column:
+            return F.transform(found, lambda value, i: let(F.get(starts, i), lambda start: F.struct(
+                start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value"),
+                F.right(F.get(gaps, i), F.lit(margin)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(margin)).alias("after"))))
+
+        steps = F.transform(gaps, lambda gap, i: F.char_length(gap) + F.coalesce(F.char_length(F.get(found, i - 1)), F.lit(0)))
+        return let(running_sums(steps), of)
 
     return let(F.regexp_extract_all(text, regex, F.lit(0)),
                lambda found: F.when(F.size(found) > 0,
