@@ -14,13 +14,14 @@ from threatscape.llm.line_dedup import BLANK, drop_repeated_lines
 from threatscape.llm.mixing import mix
 from threatscape.llm.near_duplicates import near_duplicates
 from threatscape.llm.quality import learn_quality, quality_scores
-from threatscape.llm.text import row_key, staged
+from threatscape.llm.text import row_key, set_aside, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_scores(docs, model).filter("predicted = 1").select(*docs.columns)
+    packed, restored = set_aside(docs, "doc_id", "text")
+    return restored(quality_scores(packed, model).filter("predicted = 1"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +31,9 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     lines, and the next stage is to keep one of them.
     """
     emptied = (F.col("n_dropped") > 0) & (F.btrim("kept_text", F.lit(BLANK)) == "")
-    kept = drop_repeated_lines(docs).withColumn("text", F.when(emptied, F.col("text")).otherwise(F.col("kept_text")))
-    return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    packed, restored = set_aside(docs, "doc_id", "text", "n_chars")
+    kept = drop_repeated_lines(packed).withColumn("text", F.when(emptied, F.col("text")).otherwise(F.col("kept_text")))
+    return restored(kept.withColumn("n_chars", F.char_length("text").cast("bigint")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that repeat passages of the benchmark."""
-    return contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).filter("not contaminated").select(*docs.columns)
+    packed, restored = set_aside(docs, "doc_id", "text")
+    return restored(contamination(packed, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).filter("not contaminated"))
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
