@@ -204,16 +204,23 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     least = members.groupBy("key").agg(F.min("n").alias("least"))
     placed = staged(members.join(main, "key").join(least, "key"), "placed")
 
-    def member(side: str) -> list[Column]:
-        return [F.col("key"), *(F.col(c).alias(f"{side}_{c}") for c in ("node", "own", "n", "rare"))]
-
     # Shingles that no other member has are in no intersection, and in every union.
-    could = 100 * (F.col("n") - F.col("rare")) >= percent * (F.greatest("least", F.col("n") - F.col("rare")) + F.col("rare"))
-    outside = placed.filter("own <> main").filter(could).select(*member("a"))
+    own_part = F.col("n") - F.col("rare")
+    could = 100 * own_part >= percent * (F.greatest("least", own_part) + F.col("rare"))
+    nodes = placed.filter(could).groupBy("node").agg(*(F.first(c).alias(c) for c in ("own", "n", "rare")), F.max(F.col("own") != F.col("main")).alias("outside"))
+    sided = staged(nodes.join(classes.select("node", "hashes"), "node").select("*", F.posexplode(F.slice("hashes", 1, width)).alias("place", "left")), "sided")
+
+    def side(name: str) -> DataFrame:
+        return sided.select("place", "left", *(F.col(c).alias(f"{name}_{c}") for c in ("node", "own", "n", "rare", "outside", "hashes")))
+
+    # A pair is taken at the first hash that it shares, and only if it shares one of each collection.
     most = F.least(F.col("a_n") - F.col("a_rare"), F.col("b_n") - F.col("b_rare"))
-    rest = outside.join(placed.filter(could).select(*member("b")), "key").filter(
-        (F.col("a_own") != F.col("b_own")) & (100 * most >= percent * (F.col("a_n") + F.col("b_n") - most)))
-    rest = staged(rest.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct(), "pairs")
+    equal = F.zip_with("a_hashes", "b_hashes", lambda x, y: x == y)
+    rest = side("a").filter("a_outside").join(side("b"), ["place", "left"]).filter(
+        (F.col("a_own") != F.col("b_own")) & (~F.col("b_outside") | (F.col("a_node") < F.col("b_node")))
+        & (100 * most >= percent * (F.col("a_n") + F.col("b_n") - most))
+        & (F.array_position(equal, True) == F.col("place") + 1) & F.array_contains(F.slice(equal, width + 1, width), True))
+    rest = staged(rest.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")), "pairs")
     more = confirmed_in_blocks(rest, documents, id_column, text, size, percent)
 
     linked = small_side(staged(components(links.union(more)), "groups")).withColumnRenamed("node", "first")
