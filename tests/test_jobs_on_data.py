@@ -57,7 +57,8 @@ def test_build_without_optional_sources(spark, small_dir):
             os.path.join(folder, f"{name}.parquet"))
     ds = dataset.build_dataset_job(spark, folder)
     assert ds.count() > 0
-    assert ds.agg(F.max("gbif_occurrence_count"), F.max("gbif_geo_spread")).first() == (0, 0.0)
+    # Without an occurrence source nothing is known of sightings, which isn't the same as none.
+    assert ds.agg(F.max("gbif_occurrence_count"), F.max("gbif_geo_spread")).first() == (None, None)
     assert ds.where(F.col("lat_min").isNotNull()).count() == 0
 
 
