@@ -1,7 +1,8 @@
 """Document fingerprints by winnowing.
 
-A text is cut into pieces of at most four characters, each word afresh, so that
-texts without spaces are covered too.  Every run of ``gram`` pieces is hashed, and
+A text is cut into words.  A run of more than 24 characters without a space, as in
+scripts that write none, is cut into its characters, so that a character put before it
+leaves the others' pieces as they were.  Every run of ``gram`` pieces is hashed, and
 from each ``window`` consecutive hashes the smallest is kept, the rightmost one
 where several are equal.  Two texts that share a run of ``gram + window - 1``
 pieces therefore share at least one hash, whatever surrounds the run.
@@ -11,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatscape.llm.text import let, whole
 
-PIECE = r"\S{1,4}"
+PIECE = r"(?<!\S)\S{1,24}(?!\S)|\S"
 LAST = 2**31 - 1  # positions are stored as their distance from this, so that a minimum prefers the right
 
 
@@ -25,7 +26,7 @@ def _with_later(distance: int) -> Callable[[Column], Column]:
     return lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + distance)))
 
 
-def winnow(text: Column, gram: int = 5, window: int = 16) -> Column:
+def winnow(text: Column, gram: int = 5, window: int = 8) -> Column:
     """The fingerprint of a text: array<struct<hash int, position int>> by position.
 
     ``position`` counts pieces.  A text shorter than a gram is one gram, a text
@@ -58,57 +59,6 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def fingerprints(documents: DataFrame, text: str = "text", out: str = "fingerprint",
-                 gram: int = 5, window: int = 16) -> DataFrame:
+                 gram: int = 5, window: int = 8) -> DataFrame:
     """Adds the fingerprint of every whole text; a null text counts as empty."""
     return documents.withColumn(out, winnow(whole(text), gram, window))
-
-
-def with_next(documents: DataFrame, order: str, columns: dict[str, str]) -> DataFrame:
-    """Adds columns of the next row by descending ``order``; the last row's next is the first.
-
-    ``columns`` maps a column to the name of its next value.  Rows are dealt to ranges
-    whose upper ends are values of ``order`` itself, so the row that follows a range's
-    last one is known beforehand and is sent along as a guest: no task sees the whole
-    order.  Nulls come last, and rows with equal values stand in the order of their text.
-    """
-    spark = documents.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / ranges for i in range(1, ranges)] + [1.0]
-    ends = documents.agg(F.percentile_approx(order, shares, 100_000).alias("p"), F.max(order).alias("top")).first()
-    ends = sorted({*(ends["p"] or []), *([] if ends["top"] is None else [ends["top"]])})
-    if not ends:
-        ends = [0]
-    tops = F.lit(ends)
-    home = F.coalesce(F.size(F.filter(tops, lambda e: e < F.col(order))), F.lit(0))
-    above = (home + 1) % len(ends)  # the lowest range is followed by the highest
-    places = F.when(F.array_contains(tops, F.col(order)),
-                    F.array(F.struct(home.alias("range"), F.lit(False).alias("guest")),
-                            F.struct(above.alias("range"), F.lit(True).alias("guest")))
-                    ).otherwise(F.array(F.struct(home.alias("range"), F.lit(False).alias("guest"))))
-    ranked = Window.partitionBy("_place.range").orderBy(
-        "_place.guest", F.col(order).desc_nulls_last(), *(F.col(c) for c in columns))
-    return (documents.withColumn("_place", F.explode(places))
-            .select("*", *(F.lead(c).over(ranked).alias(name) for c, name in columns.items()))
-            .filter(~F.col("_place.guest")).drop("_place"))
-
-
-def edited_fingerprints_job(spark, data_dir: str) -> DataFrame:
-    """Fingerprints every document, and the text it becomes when its second half is
-    replaced by the beginning of the next document, to show how far a fingerprint
-    moves when half a text changes."""
-    documents = fingerprints(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", whole("text").alias("text")))
-    pairs = with_next(documents.select("doc_id", "text", F.col("fingerprint.hash").alias("own")), "doc_id",
-                      {"text": "next_text", "own": "next_own"})
-    length = F.char_length("text")
-    half = F.floor(length / 2).cast("int")
-    edited = pairs.select("*", F.concat(F.left("text", length - half), F.left("next_text", half)).alias("edited"))
-    edited = fingerprints(edited, "edited", "edited_own").withColumn("edited_own", F.col("edited_own.hash"))
-
-    def written(hashes: str) -> Column:
-        return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("bigint").bitwiseAND(F.lit(2**32 - 1))), 8, "0")), "")
-
-    return edited.select(
-        "doc_id", length.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        written("own").alias("fingerprint"), written("edited_own").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited_own")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_own")).alias("near_next"))
