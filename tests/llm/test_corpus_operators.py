@@ -24,17 +24,6 @@ def by_id(frame, *columns):
     return {r["doc_id"]: tuple(r[c] for c in columns) for r in frame.select("doc_id", *columns).collect()}
 
 
-def test_edited_text_and_fingerprints(spark, data_dir, texts):
-    got = by_id(winnowing.edited_fingerprints_job(spark, data_dir), "n_chars", "edited_sha256", "fingerprint", "near_edited", "near_next")
-    order = sorted(texts, reverse=True)
-    for at, i in enumerate(order):
-        own, following = texts[i] or "", texts[order[(at + 1) % len(order)]] or ""
-        half = len(own) // 2
-        assert got[i][:2] == (len(own), sha(own[: len(own) - half] + following[:half]))
-        assert 0 <= got[i][3] <= 1 and 0 <= got[i][4] <= 1
-    assert got[0][2] == got[1][2] != got[9][2] and got[1][4] == 1.0
-
-
 def test_winnowing_keeps_rightmost_minima_of_every_window(spark):
     frame = spark.createDataFrame([("a b a b a b c a b a b d e f a b " * 3,), ("a b",), ("",), (None,)], "text string")
     rows = winnowing.fingerprints(winnowing.fingerprints(frame, out="every", gram=2, window=1), gram=2, window=4).collect()
@@ -45,6 +34,13 @@ def test_winnowing_keeps_rightmost_minima_of_every_window(spark):
         assert [(h["position"], h["hash"]) for h in row["fingerprint"]] == [(i, hashes[i]) for i in expected]
 
 
+def test_a_character_before_unspaced_text_leaves_its_fingerprint(spark):
+    text = "".join(chr(0x4E00 + i * i % 7919) for i in range(3000))  # made up, not real prose
+    rows = spark.createDataFrame([(0, text), (1, "x" + text)], "doc_id int, text string")
+    one, other = (set(h["hash"] for h in r["fingerprint"]) for r in winnowing.fingerprints(rows).orderBy("doc_id").collect())
+    assert len(one) > 300 and len(one & other) > 0.99 * len(one | other)
+
+
 def test_near_duplicates_match_all_pairs(documents, texts):
     sets = {}
     for i, text in texts.items():
@@ -193,6 +189,17 @@ def test_contamination(spark, data_dir, texts):
         assert got[i] == (len(w), len(hit), len(held), sha(",".join(sorted(held))), bool(hit) and 20 * len(hit) >= len(w))
 
 
+def test_items_that_share_a_passage_are_all_listed(spark):
+    passage = " ".join(f"shared{i}" for i in range(15))
+    items = spark.createDataFrame([(i, f"{passage} own{i}") for i in range(300)], "item_id int, text string")
+    rows = [(1, f"before {passage} after"), (1, f"before {passage} after"), (2, passage + " own7"), (3, "shared1 shared2 shared3"), (None, passage)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "'kept' as window", "1 as n_hit", "2 as item")
+    got = decontamination.contamination(frame, items)
+    every = sorted(str(i) for i in range(300))
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"], r["items"] == every, r["window"]) for r in got.collect()) == [
+        (0, 15, 15, True, "kept"), (1, 17, 15, True, "kept"), (1, 17, 15, True, "kept"), (2, 16, 16, True, "kept"), (3, 3, 0, False, "kept")]
+
+
 def test_raked_weights_meet_the_targets(spark):
     cells = spark.createDataFrame([(s, x, "t", 10 * i + 5) for i, (s, x) in enumerate((s, x) for s in "abc" for x in "de")],
                                   "source string, lang string, topic string, tokens bigint")

@@ -59,23 +59,30 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     frequency = hits.groupBy("shingle").agg(F.count("*").alias("n"))
     rarest = parts.join(frequency, "shingle", "left").groupBy("window").agg(
         F.count_if(F.col("n").isNull()).alias("absent"), F.min(F.struct("n", "shingle", "offset")).alias("first")).filter("absent = 0")
-    prefixes = small_side(staged(rarest.select("window", "first.shingle", "first.offset").join(windows, "window"), "prefixes"))
+    distinct = windows.dropDuplicates(["window"]).select("window", "words")
+    prefixes = small_side(staged(rarest.select("window", "first.shingle", "first.offset").join(distinct, "window"), "prefixes"))
     places = hits.join(prefixes, "shingle").filter("at >= offset").groupBy("_row").agg(
-        F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("start"), "words", "item")).alias("_places"))
+        F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("start"), "words", "window")).alias("_places"))
 
-    joined = documents.withColumn("_row", row_key(id_column, text)).join(places, "_row", "left")
-
-    def judged(w: Column) -> Column:
-        held = F.filter("_places", lambda p: F.slice(w, p["start"] + 1, F.size(p["words"])) == p["words"])
-        return let(F.coalesce(held, F.array().cast(joined.schema["_places"].dataType)), lambda found: F.struct(
-            F.size(w).cast("bigint").alias("n_words"),
+    def verified(w: Column) -> Column:
+        return let(F.filter("_places", lambda p: F.slice(w, p["start"] + 1, F.size(p["words"])) == p["words"]), lambda found: F.struct(
             F.size(F.array_distinct(F.flatten(F.transform(found, lambda p: F.sequence(
                 p["start"], p["start"] + F.size(p["words"]) - 1))))).cast("bigint").alias("n_hit"),
-            F.array_sort(F.array_compact(F.array_distinct(F.transform(found, lambda p: p["item"])))).alias("items")))
-
-    return joined.withColumn("_found", let(tokens, judged)).select(
-        *(c for c in documents.columns if c not in ("n_words", "n_hit", "items", "contaminated")), "_found.*",
-        ((F.col("_found.n_hit") > 0) & (100 * F.col("_found.n_hit") >= percent * F.col("_found.n_words"))).alias("contaminated"))
+            F.array_distinct(F.transform(found, lambda p: p["window"])).alias("windows")))
+
+    # Items are attached to the windows that a document really holds, not to every place looked at.
+    held = staged(documents.select(key, F.col(text)).join(places, "_row").select("_row", let(tokens, verified).alias("held"))
+                  .select("_row", "held.*").filter("n_hit > 0").dropDuplicates(["_row"]), "held")
+    items = held.select("_row", F.explode("windows").alias("window")).join(windows.select("window", "item"), "window").groupBy("_row").agg(
+        F.array_sort(F.collect_set("item")).alias("items"))
+    found = held.select("_row", "n_hit").join(items, "_row", "left").select("_row", F.struct("n_hit", "items").alias("_found"))
+
+    n_words, n_hit = F.size(tokens).cast("bigint"), F.coalesce("_found.n_hit", F.lit(0).cast("bigint"))
+    counted = documents.withColumn("_row", row_key(id_column, text)).join(found, "_row", "left").withColumn("_n_words", n_words)
+    return counted.select(
+        *(c for c in documents.columns if c not in ("n_words", "n_hit", "items", "contaminated")), F.col("_n_words").alias("n_words"),
+        n_hit.alias("n_hit"), F.coalesce("_found.items", F.array().cast("array<string>")).alias("items"),
+        ((n_hit > 0) & (100 * n_hit >= percent * F.col("_n_words"))).alias("contaminated"))
 
 
 def contamination_job(spark, data_dir: str) -> DataFrame:
