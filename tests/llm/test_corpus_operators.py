@@ -148,6 +148,19 @@ def test_runs_are_compacted_and_known_keys_left_out(spark):
     assert {r["key"]: r["documents"] for r in runs.merged().collect()} == {1: 3, 2: 3}
 
 
+def test_runs_in_a_folder_go_on_in_another_session(spark, tmp_path):
+    folder = f"{tmp_path}/runs"
+    for batch in range(5):
+        runs = line_dedup.LineRuns.opened(spark.newSession(), folder, min_documents=4, fanout=2)
+        assert [len(level) for level in runs.levels] == [[], [1], [0, 1], [1, 1], [0, 0, 1]][batch]
+        runs.add(spark.createDataFrame([(1, 1), (2, 4), (10 + batch, 1)], "key bigint, documents bigint"))
+    last = line_dedup.LineRuns.opened(spark, folder, min_documents=4)
+    assert {r["key"] for r in last.frequent().collect()} == {1, 2}
+    assert {r["key"]: r["documents"] for r in last.merged().collect()} == {1: 4, 2: 4, 10: 1, 11: 1, 12: 1, 13: 1, 14: 1}
+    (tmp_path / "runs" / "lists" / "broken").mkdir()  # what a write leaves that never ended
+    assert line_dedup.LineRuns.opened(spark, folder, min_documents=4).version == 5
+
+
 def test_token_counts_equal_a_public_tokenizer(documents, texts):
     from tokenizers import Tokenizer, models, normalizers
 

@@ -5,13 +5,17 @@ by key.  A new batch of documents is merged with the runs; keys that are already
 to be frequent need no further counting and are left out by an anti join, the others
 become a run of level 0.  When a level has ``fanout`` runs, they are compacted into one
 run of the next level, so a corpus of n batches has about log(n) runs to read.
+
+Runs in a folder of their own outlast the application: a batch that arrives later, in
+another session, is merged with all that came before it.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatscape.llm.text import ascii_lower, row_key, small_side, staged, whole
@@ -24,16 +28,58 @@ def line_key(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANK))
 
 
+RUN = "key bigint, documents bigint"
+LIST = "version int, level int, place int, name string"
+
+
 class LineRuns:
-    """Counts of documents by line hash, in levels of sorted runs."""
+    """Counts of documents by line hash, in levels of sorted runs.
+
+    The runs go when the application ends, unless they were opened in a folder.
+    """
 
     def __init__(self, min_documents: int, fanout: int = 4) -> None:
         self.min_documents, self.fanout = min_documents, fanout
-        self.levels: list[list[DataFrame]] = []
+        self.levels: list[list[tuple[str, DataFrame]]] = []  # names and runs
+        self.folder: str | None = None
+
+    @classmethod
+    def opened(cls, spark: SparkSession, folder: str, min_documents: int, fanout: int = 4) -> LineRuns:
+        """The runs that earlier batches left in a shared ``folder``; none if it is new.
+
+        Each added batch writes its runs first and then, as one file, the list of all current
+        ones.  A batch that fails halfway therefore leaves the earlier list in force and can be
+        added again.  One batch is added at a time.  Merged runs stay in the folder unlisted.
+        """
+        runs = cls(min_documents, fanout)
+        runs.folder, runs.version = folder.rstrip("/"), 0
+        lists = spark._jvm.org.apache.hadoop.fs.Path(f"{runs.folder}/lists")
+        if lists.getFileSystem(spark._jsc.hadoopConfiguration()).exists(lists):
+            every = spark.read.schema(LIST).option("recursiveFileLookup", "true").parquet(f"{runs.folder}/lists")
+            runs.version = every.agg(F.max("version")).first()[0] or 0
+            for run in every.filter(F.col("version") == runs.version).orderBy("level", "place").collect():  # a few names
+                while len(runs.levels) <= run["level"]:
+                    runs.levels.append([])
+                runs.levels[run["level"]].append((run["name"], spark.read.schema(RUN).parquet(f"{runs.folder}/runs/{run['name']}")))
+        return runs
+
+    def _written(self, run: DataFrame) -> tuple[str, DataFrame]:
+        name = uuid.uuid4().hex
+        if self.folder is None:
+            return name, staged(run, "run")
+        path = f"{self.folder}/runs/{name}"
+        run.select("key", "documents").write.parquet(path)
+        return name, run.sparkSession.read.schema(RUN).parquet(path)
+
+    def _list(self, spark: SparkSession) -> None:
+        """Makes the present runs the ones that the next session opens."""
+        self.version += 1
+        rows = [(self.version, level, place, name) for level, runs in enumerate(self.levels) for place, (name, _) in enumerate(runs)]
+        spark.createDataFrame(rows, LIST).coalesce(1).write.parquet(f"{self.folder}/lists/{uuid.uuid4().hex}")
 
     def merged(self) -> DataFrame | None:
         """(key, documents) over all runs."""
-        runs = [run for level in self.levels for run in level]
+        runs = [run for level in self.levels for _, run in level]
         return reduce(DataFrame.union, runs).groupBy("key").agg(F.sum("documents").alias("documents")) if runs else None
 
     def frequent(self) -> DataFrame | None:
@@ -45,14 +91,16 @@ class LineRuns:
         """Adds a batch's (key, documents) as a run, and compacts the levels that are full."""
         known = self.frequent()
         self._put(0, batch if known is None else batch.join(known, "key", "left_anti"))
+        if self.folder is not None:
+            self._list(batch.sparkSession)
 
     def _put(self, level: int, run: DataFrame) -> None:
         if len(self.levels) == level:
             self.levels.append([])
-        self.levels[level].append(staged(run.repartition("key").sortWithinPartitions("key"), "run"))
+        self.levels[level].append(self._written(run.repartition("key").sortWithinPartitions("key")))
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
-            self._put(level + 1, reduce(DataFrame.union, full).groupBy("key").agg(F.sum("documents").alias("documents")))
+            self._put(level + 1, reduce(DataFrame.union, (run for _, run in full)).groupBy("key").agg(F.sum("documents").alias("documents")))
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str = "text", min_documents: int = 10,
