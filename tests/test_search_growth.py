@@ -1,6 +1,7 @@
 """Name search compares more names only in proportion to the data."""
 
 import random
+import re
 
 from threatscape.operators import search as module
 
@@ -37,3 +38,22 @@ def test_no_names_and_no_queries(spark):
     queries = spark.createDataFrame([(1, "a")], "query_id long, query_text string")
     assert module.search(rows.limit(0), queries, "id", ["name"]).count() == 0
     assert module.search(rows, queries.limit(0), "id", ["name"]).count() == 0
+
+
+def joins(frame):
+    """Each join of the plan with its first key, such as ``SortMergeJoin gram``."""
+    return {f"{kind} {key}" for kind, key in re.findall(r"(\w+Join) \[(\w+)#", frame._jdf.queryExecution().executedPlan().toString())}
+
+
+def stored(spark, folder, *content):
+    """Rows read from files, whose size is known before they are read."""
+    spark.createDataFrame(*content).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def test_postings_are_never_broadcast(spark, tmp_path):
+    docs = stored(spark, tmp_path / "docs", [(1, "abc"), (2, "bcd")], "_key long, _f0 string")
+    queries = stored(spark, tmp_path / "queries", [("bc", 0), ("d", 0)], "q string, found int")
+    found = module._candidates(docs, queries, 1)
+    assert "SortMergeJoin gram" in joins(found)
+    assert {(r["q"], r["_key"]) for r in found.collect()} == {("bc", 1), ("bc", 2), ("d", 2)}

@@ -55,7 +55,10 @@ def _candidates(docs: DataFrame, queries: DataFrame, n_fields: int) -> DataFrame
     # A gram absent from every name means no match at all.
     pick = (q_grams.join(gram_freq, "gram", "left")
             .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
-    return pick.join(postings, "gram").drop("gram")
+    # Postings are many times as large as the names they are estimated by, so they are never
+    # broadcast; only those of the picked n-grams are shuffled.
+    held = postings.join(pick.select("gram").distinct(), "gram", "left_semi")
+    return pick.join(held.hint("merge"), "gram").drop("gram")
 
 
 def search(rows: DataFrame, queries: DataFrame, key: str, fields: list[str],
