@@ -4,6 +4,7 @@ import random
 import re
 
 from threatscape.operators import search as module
+from threatscape.plans.dashboard import lookup_profile
 
 
 def test_candidates_grow_in_proportion(spark, monkeypatch):
@@ -57,3 +58,12 @@ def test_postings_are_never_broadcast(spark, tmp_path):
     found = module._candidates(docs, queries, 1)
     assert "SortMergeJoin gram" in joins(found)
     assert {(r["q"], r["_key"]) for r in found.collect()} == {("bc", 1), ("bc", 2), ("d", 2)}
+
+
+def test_profiles_are_never_broadcast(spark, tmp_path):
+    rows = stored(spark, tmp_path / "rows", [(1, "Abc", None, "LC", "A", "B", "C", 2.0), (2, "Bcd", "", "EN", "A", "B", "D", 0.0)],
+                  "assessment_id long, scientific_name string, main_common_name string, category_final string, "
+                  "class_final string, order_final string, family_final string, range_area double")
+    found = lookup_profile(rows, spark.createDataFrame([(7, "bc"), (8, "D"), (9, "x")], "query_id long, query_text string"))
+    assert "BroadcastHashJoin assessment_id" not in joins(found)
+    assert {(r["query_id"], r["assessment_id"], r["category_final"]) for r in found.collect()} == {(7, 1, "LC"), (8, 2, "EN")}

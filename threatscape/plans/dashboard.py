@@ -226,7 +226,8 @@ def search_names(rows: DataFrame, queries: DataFrame, k: int = 30) -> DataFrame:
     has_common = common.isNotNull() & (strip_space(common) != "")
     label = F.concat(F.coalesce("scientific_name", F.lit("")),
                      F.when(has_common, F.concat(F.lit(" — "), common)).otherwise(F.lit("")))
-    return (hits.join(rows.select("assessment_id", "scientific_name", "main_common_name"), "assessment_id")
+    # Matches are few and names many, so the names are never broadcast.
+    return (hits.join(rows.select("assessment_id", "scientific_name", "main_common_name").hint("merge"), "assessment_id")
             .select("query_id", "rank", "assessment_id", label.alias("label")))
 
 
@@ -238,7 +239,7 @@ def lookup_profile(rows: DataFrame, queries: DataFrame) -> DataFrame:
         feats.append((F.col(c).cast(typ) if c in rows.columns else F.lit(0).cast(typ)).alias(c))
     profile = rows.select("assessment_id", "category_final", "class_final", "order_final", "family_final",
                           "range_area", *feats)
-    return top.join(profile, "assessment_id").select("query_id", "assessment_id", *profile.columns[1:])
+    return top.join(profile.hint("merge"), "assessment_id").select("query_id", "assessment_id", *profile.columns[1:])
 
 
 # ------------------------------------------------------------------------- jobs
