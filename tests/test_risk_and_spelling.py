@@ -71,3 +71,13 @@ def test_closest_names_match_a_comparison_of_all_pairs(spark):
     frame = [spark.createDataFrame([(w,) for w in [*side, *side, None]], "name string") for side in (asked, known)]
     got = closest_names(*frame, "name").collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_what_is_left_of_names_is_never_broadcast(spark, tmp_path):
+    names = []
+    for name in ("felis catis", "felis catus"):
+        spark.createDataFrame([(name,)], "name string").write.parquet(str(tmp_path / name))
+        names.append(spark.read.parquet(str(tmp_path / name)))
+    found = closest_names(*names, "name")
+    assert "SortMergeJoin [_part#" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("felis catis", "felis catus", 1, 1)]
