@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from threatscape.plans.modeling import NUMERIC, fit_logistic, model_matrix, scaling_statistics, score
+from threatscape.plans.modeling import NUMERIC, fit_logistic, in_small_parts, model_matrix, scaling_statistics, score
 from threatscape.sources.csv_export import read_csv, write_csv
 
 
@@ -78,3 +78,10 @@ def test_logistic_matches_numpy_and_reloads(spark):
     assert again == got
     unseen = rows.limit(3).withColumn("family_final", F.lit("never seen"))
     assert score(model, unseen, True).count() == 3
+
+
+def test_training_rows_are_dealt_out_by_their_number(spark):
+    rows = spark.range(2000).withColumnRenamed("id", "assessment_id").coalesce(1)
+    sizes = in_small_parts(rows, 100).rdd.glom().map(len).collect()
+    assert sum(sizes) == 2000 and max(sizes) < 200
+    assert in_small_parts(rows, 2000).rdd.getNumPartitions() == 1

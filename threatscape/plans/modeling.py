@@ -55,6 +55,8 @@ FOREST = dict(numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStr
               impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=SEED)
 # Execution settings only: more tree nodes are split per pass over the data.
 FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+# While trees grow, a row holds a number for each category there is, some kilobytes in all.
+FOREST_ROWS_PER_TASK = 10_000
 
 MODEL_NAMES = ("Majority Baseline", "Logistic Regression", "Random Forest")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -139,8 +141,14 @@ def fit_logistic(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=feature_stages(train) + [clf]).fit(weighted)
 
 
+def in_small_parts(rows: DataFrame, most: int) -> DataFrame:
+    """The rows in so many partitions that each has about ``most`` at most, always in the same order."""
+    parts = -(-rows.count() // most)
+    return rows if parts <= rows.rdd.getNumPartitions() else rows.repartition(parts, KEY).sortWithinPartitions(KEY)
+
+
 def fit_forest(train: DataFrame) -> PipelineModel:
-    weighted = with_weights(train)
+    weighted = in_small_parts(with_weights(train), FOREST_ROWS_PER_TASK)
     clf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", **FOREST,
                                  **FOREST_EXECUTION)
     return Pipeline(stages=feature_stages(train) + [clf]).fit(weighted)
