@@ -176,17 +176,19 @@ def _raw_text(rec: Column, offset: Column, length: Column) -> Column:
     return F.substring(rec, offset + 1, length)
 
 
+# Fields are padded with many spaces. Taking those off first is quick; a set of characters is
+# looked up for each one it meets.
 def _char_value(text: Column) -> Column:
-    return F.rtrim(text, F.lit(" \u0000"))
+    return F.rtrim(F.rtrim(text), F.lit(" \u0000"))
 
 
 def _numeric_text(text: Column) -> Column:
-    return F.trim(text, F.lit(" \u0000*"))
+    return F.trim(F.trim(text), F.lit(" \u0000*"))
 
 
-def _numeric_bad(text: Column) -> Column:
-    t = _numeric_text(text)
-    return (t != "") & ~t.rlike(NUMBER_PATTERN) & (F.lower(t) != "nan")
+def _numeric_bad(texts: Column) -> Column:
+    """Whether one of these trimmed field texts is neither blank, a number nor NaN."""
+    return F.exists(texts, lambda t: (t != "") & ~t.rlike(NUMBER_PATTERN) & (F.lower(t) != "nan"))
 
 
 def _logical_value(text: Column) -> Column:
@@ -252,8 +254,8 @@ def decoded_records(layouts: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECOR
                        F.explode(F.regexp_extract_all(F.col("text"), record_pattern, 0)).alias("rec"))
                .where(F.substring(F.col("rec"), 1, 1) == " "))
 
-    bad = F.exists(F.col("num_fields"),
-                   lambda f: _numeric_bad(_raw_text(F.col("rec"), f["offset"], f["length"])))
+    bad = _numeric_bad(F.transform(
+        F.col("num_fields"), lambda f: _numeric_text(_raw_text(F.col("rec"), f["offset"], f["length"]))))
     cols = []
     for name, typ in RANGE_COLUMNS:
         if name == "source_file":
