@@ -56,6 +56,22 @@ def test_fragments_touch_at_corners_and_across_the_date_line(spark):
     assert sorted(map(tuple, got)) == [("a", 10, 179, 2, 3), ("a", 13, -180, 1, 1), ("a", 89, -170, 1, 1), ("a", 89, 10, 1, 1), ("b", 12, -180, 1, 1)]
 
 
+def test_species_are_handled_in_batches_that_keep_each_whole(spark):
+    rows = made_up(3, 400, [f"s{i}" for i in range(40)] + ["hot"] * 20)
+    sightings = spark.createDataFrame(rows, SIGHTINGS)
+    fragments, estimates = geography.population_fragments(sightings), geography.occurrence_range_estimates(sightings)
+    for table in (fragments, estimates):  # one call for each species would cost more than its work
+        assert "FlatMapGroupsInPandas" not in table._jdf.queryExecution().toString()
+    wanted = sorted(map(tuple, fragments.collect())), sorted(map(tuple, estimates.collect()))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert (sorted(map(tuple, fragments.collect())), sorted(map(tuple, estimates.collect()))) == wanted
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    cells = {(name, math.floor(lat), math.floor(lon)) for name, lat, lon in rows}
+    assert sum(row[3] for row in wanted[0]) == len(cells) and sum(row[4] for row in wanted[0]) == len(rows)
+
+
 def greedy(cells):
     left, steps, everything = dict(cells), [], set().union(*cells.values())
     covered = set()

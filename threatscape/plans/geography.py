@@ -51,12 +51,32 @@ def _only_corners(batches):
         yield pd.concat(kept)
 
 
-def _polygon_area(points: pd.DataFrame) -> pd.DataFrame:
-    x, y = points["x"].to_numpy(), points["y"].to_numpy()
-    at = corners(x, y)
-    x, y = x[at] - x[at[0]], y[at] - y[at[0]]
-    area = abs(float(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1)))) / 2
-    return pd.DataFrame({KEY: points[KEY].iloc[:1], "polygon_km2": [area]})
+def _whole_species(batches):
+    """Batches of rows sorted by species, cut anew so that no species is in two of them."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch])
+        if len(rows):
+            numbers = pd.factorize(rows[KEY], use_na_sentinel=False)[0]
+            last = int(np.argmax(numbers == numbers[-1]))
+            if last:
+                yield rows.iloc[:last]
+            held = rows.iloc[last:]
+    if held is not None:
+        yield held
+
+
+def _polygon_areas(batches):
+    for rows in _whole_species(batches):
+        starts = np.flatnonzero(np.diff(pd.factorize(rows[KEY], use_na_sentinel=False)[0], prepend=-1))
+        all_x, all_y, areas = rows["x"].to_numpy(), rows["y"].to_numpy(), np.zeros(len(starts))
+        for i, (start, end) in enumerate(zip(starts, [*starts[1:], len(rows)])):
+            if end - start > 2:
+                x, y = all_x[start:end], all_y[start:end]
+                at = corners(x, y)
+                x, y = x[at] - x[at[0]], y[at] - y[at[0]]
+                areas[i] = abs(float(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1)))) / 2
+        yield pd.DataFrame({KEY: rows[KEY].to_numpy()[starts], "polygon_km2": areas})
 
 
 def occurrence_range_estimates(sightings: DataFrame) -> DataFrame:
@@ -74,27 +94,31 @@ def occurrence_range_estimates(sightings: DataFrame) -> DataFrame:
         F.count("*").alias("n"))
     occupied = squares.groupBy(KEY).agg(F.sum("n").alias("n_records"), (F.count("*") * SQUARE**2).alias("aoo_km2"))
     strips = points.mapInPandas(_only_corners, points.schema).repartition(KEY, F.floor(F.col("x") / 100)).sortWithinPartitions(KEY)
-    polygons = strips.mapInPandas(_only_corners, points.schema).groupBy(KEY).applyInPandas(_polygon_area, f"{KEY} string, polygon_km2 double")
+    polygons = strips.mapInPandas(_only_corners, points.schema).repartition(KEY).sortWithinPartitions(KEY).mapInPandas(
+        _polygon_areas, f"{KEY} string, polygon_km2 double")
     return occupied.join(polygons, KEY).select(KEY, "n_records", F.greatest("polygon_km2", "aoo_km2").alias("eoo_km2"), "aoo_km2")
 
 
-def _fragments(cells: pd.DataFrame) -> pd.DataFrame:
-    """Joins a species' touching cells; at most 64,800 cells, however many sightings it has."""
-    records = dict(zip(zip(cells["cell_lat"], cells["cell_lon"]), cells["n"]))
-    found = []
-    for start in sorted(records):
-        if start not in records:
-            continue
-        n_cells, n_records, reached = 0, records.pop(start), [start]
-        while reached:
-            lat, lon = reached.pop()
-            n_cells += 1
-            for near in ((lat + i, (lon + j + 180) % 360 - 180) for i in (-1, 0, 1) for j in (-1, 0, 1)):
-                if near in records:
-                    n_records += records.pop(near)
-                    reached.append(near)
-        found.append((cells[KEY].iloc[0], *start, n_cells, n_records))
-    return pd.DataFrame(found, columns=[KEY, "cell_lat", "cell_lon", "n_cells", "n_records"])
+def _fragments(batches):
+    """Joins touching cells of each species; it has at most 64,800 cells, however many sightings."""
+    for cells in _whole_species(batches):
+        numbers, names = pd.factorize(cells[KEY], use_na_sentinel=False)
+        records = dict(zip(zip(numbers.tolist(), cells["cell_lat"].tolist(), cells["cell_lon"].tolist()), cells["n"].tolist()))
+        found = []
+        for start in list(records):  # sorted as the rows are
+            if start not in records:
+                continue
+            species, n_cells, n_records, reached = start[0], 0, records.pop(start), [start[1:]]
+            while reached:
+                lat, lon = reached.pop()
+                n_cells += 1
+                for near in ((lat + i, (lon + j + 180) % 360 - 180) for i in (-1, 0, 1) for j in (-1, 0, 1)):
+                    if (species, *near) in records:
+                        n_records += records.pop((species, *near))
+                        reached.append(near)
+            found.append((*start, n_cells, n_records))
+        joined = pd.DataFrame(found, columns=[KEY, "cell_lat", "cell_lon", "n_cells", "n_records"])
+        yield joined.assign(**{KEY: names.take(joined[KEY])})
 
 
 def population_fragments(sightings: DataFrame) -> DataFrame:
@@ -103,7 +127,8 @@ def population_fragments(sightings: DataFrame) -> DataFrame:
     A fragment is named by its first cell from the south, then from the west.
     """
     cells = located(sightings).groupBy(KEY, *grid_cell()).agg(F.count("*").alias("n"))
-    return cells.groupBy(KEY).applyInPandas(_fragments, f"{KEY} string, cell_lat int, cell_lon int, n_cells bigint, n_records bigint")
+    return cells.repartition(KEY).sortWithinPartitions(KEY, "cell_lat", "cell_lon").mapInPandas(
+        _fragments, f"{KEY} string, cell_lat int, cell_lon int, n_cells bigint, n_records bigint")
 
 
 def reserve_selection(sightings: DataFrame, dataset: DataFrame) -> DataFrame:
