@@ -1,7 +1,7 @@
 """Model matrix, stratified split, MLlib pipelines, evaluation and scoring.
 
-The feature pipeline is built from built-in MLlib stages only, so a saved model
-reloads with ``PipelineModel.load`` and scores identically:
+The feature pipeline is built from built-in MLlib stages only; a saved model
+reloads and scores identically:
 
 * ``StringIndexer`` (alphabetical vocabulary of the training rows, unseen
   values kept as one extra index) and ``OneHotEncoder`` (that extra slot
@@ -9,7 +9,8 @@ reloads with ``PipelineModel.load`` and scores identically:
 * a ``SQLTransformer`` holding the training means and population standard
   deviations, which z-scores the ten numeric features;
 * ``VectorAssembler``: categorical block, then numeric block;
-* a class-weighted ``LogisticRegression`` or ``RandomForestClassifier``.
+* a class-weighted ``LogisticRegression``, or the forest of ``operators.forest``,
+  which reads the slots and z-scores without building the long vectors.
 
 Only fitted statistics (vocabularies, means, label counts) reach the driver.
 Fitted models and held-out predictions are written to the data folder's
@@ -19,15 +20,18 @@ workspace and reused by the reporting and scoring jobs of the same session.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatscape.operators import metrics
+from threatscape.operators.forest import Trees, grow_forest, read_trees, write_trees
 from threatscape.operators.grouping import UNKNOWN
 from threatscape.operators.sampling import split_quotas, stratified_split
 from threatscape.plans.catalog import Workspace, forget, is_current, mark_current, publish_lock, workspace
@@ -51,12 +55,8 @@ TEST_FRACTION = 0.2
 # Model settings: L2 logistic regression with C = 1, and a forest of 100 trees.
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
-FOREST = dict(numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="sqrt",
-              impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=SEED)
-# Execution settings only: more tree nodes are split per pass over the data.
-FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
-# While trees grow, a row holds a number for each category there is, some kilobytes in all.
-FOREST_ROWS_PER_TASK = 10_000
+FOREST = dict(trees=100, depth=10, least=3, seed=SEED)
+FOREST_ROWS_PER_TASK = 50_000
 
 MODEL_NAMES = ("Majority Baseline", "Logistic Regression", "Random Forest")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -147,14 +147,49 @@ def in_small_parts(rows: DataFrame, most: int) -> DataFrame:
     return rows if parts <= rows.rdd.getNumPartitions() else rows.repartition(parts, KEY).sortWithinPartitions(KEY)
 
 
-def fit_forest(train: DataFrame) -> PipelineModel:
-    weighted = in_small_parts(with_weights(train), FOREST_ROWS_PER_TASK)
-    clf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", **FOREST,
-                                 **FOREST_EXECUTION)
-    return Pipeline(stages=feature_stages(train) + [clf]).fit(weighted)
+FOREST_INPUTS = [f"{c}__idx" for c in CATEGORICAL] + [f"{c}__z" for c in NUMERIC]
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """Fitted feature stages and the trees that read their columns."""
+
+    features: PipelineModel
+    trees: Trees
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        trees = self.trees
+
+        @F.pandas_udf("double")
+        def share(inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(trees.probability(inputs))
+
+        p = share(F.struct(*FOREST_INPUTS))
+        return self.features.transform(rows).withColumn("_share", p).withColumn(
+            "probability", array_to_vector(F.array(1 - F.col("_share"), "_share"))).drop("_share")
+
+    def save(self, path: str) -> None:
+        """Writes the model in place of an earlier one."""
+        self.features.write().overwrite().save(f"{path}/features")
+        write_trees(SparkSession.active(), self.trees, f"{path}/trees")
+
+    @staticmethod
+    def load(path: str) -> ForestModel:
+        return ForestModel(PipelineModel.load(f"{path}/features"), read_trees(SparkSession.active(), f"{path}/trees"))
+
+
+def fit_forest(train: DataFrame) -> ForestModel:
+    features = Pipeline(stages=feature_stages(train)).fit(train)
+    weights = {r[LABEL]: r["weight"] for r in balanced_weights(train).collect()}
+    rows = in_small_parts(features.transform(train), FOREST_ROWS_PER_TASK).select(
+        F.xxhash64(KEY).alias("key"), F.col(LABEL).alias("label"), *FOREST_INPUTS).cache()
+    slots = [len(labels) for labels in features.stages[0].labelsArray]
+    trees = grow_forest(rows, slots, FOREST_INPUTS[len(slots):], (weights.get(0, 0.0), weights.get(1, 0.0)), **FOREST)
+    rows.unpersist()
+    return ForestModel(features, trees)
 
 
-def score(model: PipelineModel, rows: DataFrame, inclusive: bool) -> DataFrame:
+def score(model: PipelineModel | ForestModel, rows: DataFrame, inclusive: bool) -> DataFrame:
     """Adds ``probability`` of label 1 and ``prediction`` (>= 0.5 when inclusive, else > 0.5)."""
     scored = model.transform(rows)
     p = vector_to_array(F.col("probability")).getItem(1)
@@ -200,7 +235,7 @@ def publish_forest(spark: SparkSession, data_dir: str) -> Workspace:
             split = split_rows(rows)
             train = split.where(~F.col("is_test")).drop("is_test").cache()
             model = fit_forest(train)
-            model.write().overwrite().save(ws.forest_model)
+            model.save(ws.forest_model)
             spark.createDataFrame([(list(FEATURES),)], "features array<string>").write.mode("overwrite").json(
                 ws.forest_model + "_features")
             train.unpersist()
@@ -208,13 +243,13 @@ def publish_forest(spark: SparkSession, data_dir: str) -> Workspace:
     return ws
 
 
-def load_forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
+def load_forest(spark: SparkSession, data_dir: str) -> tuple[ForestModel, list[str]]:
     ws = publish_forest(spark, data_dir)
     features = spark.read.json(ws.forest_model + "_features").first()["features"]
-    return PipelineModel.load(ws.forest_model), list(features)
+    return ForestModel.load(ws.forest_model), list(features)
 
 
-def _write_predictions(spark: SparkSession, ws: Workspace, name: str, model: PipelineModel | None = None) -> str:
+def _write_predictions(spark: SparkSession, ws: Workspace, name: str, model: ForestModel | None = None) -> str:
     """Score the published split's test rows and write them; fits the logistic model
     when no model is given.  Takes no lock, so it can run in a worker thread."""
     path = ws.path(f"predictions/{name}")
