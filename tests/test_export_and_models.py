@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from threatscape.plans import modeling
 from threatscape.plans.modeling import NUMERIC, fit_logistic, in_small_parts, model_matrix, scaling_statistics, score
 from threatscape.sources.csv_export import read_csv, write_csv
 
@@ -85,3 +86,20 @@ def test_training_rows_are_dealt_out_by_their_number(spark):
     sizes = in_small_parts(rows, 100).rdd.glom().map(len).collect()
     assert sum(sizes) == 2000 and max(sizes) < 200
     assert in_small_parts(rows, 2000).rdd.getNumPartitions() == 1
+
+
+def test_logistic_rows_of_one_part_are_dealt_out(spark, monkeypatch):
+    rows = model_matrix(synthetic_rows(spark)).coalesce(1)
+    want = score(fit_logistic(rows), rows, inclusive=False).orderBy("assessment_id").collect()
+    parts = []
+
+    def watched(table, most):
+        dealt = in_small_parts(table, most)
+        parts.append(dealt.rdd.getNumPartitions())
+        return dealt
+
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(modeling, "in_small_parts", watched)
+    got = score(fit_logistic(rows), rows, inclusive=False).orderBy("assessment_id").collect()
+    assert parts == [4]
+    assert np.allclose([r.probability for r in got], [r.probability for r in want], atol=1e-4)

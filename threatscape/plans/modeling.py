@@ -56,7 +56,7 @@ TEST_FRACTION = 0.2
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
 FOREST = dict(trees=100, depth=10, least=3, seed=SEED)
-FOREST_ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 50_000
 
 MODEL_NAMES = ("Majority Baseline", "Logistic Regression", "Random Forest")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -132,7 +132,7 @@ def feature_stages(train: DataFrame) -> list:
 
 
 def fit_logistic(train: DataFrame) -> PipelineModel:
-    weighted = with_weights(train)
+    weighted = in_small_parts(with_weights(train), ROWS_PER_TASK)
     total = weighted.agg(F.sum("weight")).first()[0]
     clf = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
                              maxIter=LOGISTIC_MAX_ITER, regParam=1.0 / (LOGISTIC_C * total),
@@ -181,7 +181,7 @@ class ForestModel:
 def fit_forest(train: DataFrame) -> ForestModel:
     features = Pipeline(stages=feature_stages(train)).fit(train)
     weights = {r[LABEL]: r["weight"] for r in balanced_weights(train).collect()}
-    rows = in_small_parts(features.transform(train), FOREST_ROWS_PER_TASK).select(
+    rows = in_small_parts(features.transform(train), ROWS_PER_TASK).select(
         F.xxhash64(KEY).alias("key"), F.col(LABEL).alias("label"), *FOREST_INPUTS).cache()
     slots = [len(labels) for labels in features.stages[0].labelsArray]
     trees = grow_forest(rows, slots, FOREST_INPUTS[len(slots):], (weights.get(0, 0.0), weights.get(1, 0.0)), **FOREST)
