@@ -6,6 +6,8 @@ inside whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,8 +50,21 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (tabs and no-break spaces too)."""
-    return F.regexp_replace(col_of(c), _OUTER_SPACE, "")
+    """Remove leading and trailing Unicode white space (tabs and no-break spaces too).
+
+    Most text begins and ends with a visible ASCII character and stays as it is; only
+    other text is searched, which takes far longer.
+    """
+    def stripped(text: Column) -> Column:
+        plain = F.substring(text, 1, 1).between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+        return F.when(plain, text).otherwise(F.regexp_replace(text, _OUTER_SPACE, ""))
+
+    return let(col_of(c), stripped)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def missing_to_null(c: Column | str, tokens=MISSING_TOKENS) -> Column:
@@ -69,13 +84,12 @@ def parse_number(c: Column | str) -> Column:
     Accepts decimal and exponent forms and inf/infinity with an optional sign.
     NaN, comma decimals and suffixed forms such as ``1d`` give null.
     """
-    t = strip_space(col_of(c).cast("string"))
-    return (
+    return let(strip_space(col_of(c).cast("string")), lambda t: (
         F.when(t.rlike(_DECIMAL), t.cast("double"))
         .when(t.rlike(_INFINITY),
               F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
         .otherwise(F.lit(None).cast("double"))
-    )
+    ))
 
 
 def parse_flag(c: Column | str) -> Column:

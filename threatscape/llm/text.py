@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatscape.functions.expressions import let
 from threatscape.session import checkpoint_root
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -17,11 +18,6 @@ WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def whole(text: str) -> Column:
     """The text column, a null read as an empty text."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))

@@ -9,11 +9,11 @@ The job runs on Spark:
 
 1. Each file's header (a few hundred bytes) is validated and turned into a
    field layout with binary ``substring``/``hex`` expressions.
-2. The data section of each valid file is decoded as Latin-1 text (one
-   character per byte) and cut into record-aligned chunks; the chunks are
-   hash-partitioned, so a very large file is decoded by many tasks.
-3. Records are cut from each chunk and every field is decoded with built-in
-   expressions (``substring``, trimming, number parsing).
+2. The data section of each valid file is cut into record-aligned chunks of
+   bytes; the chunks are hash-partitioned, so a very large file is decoded by
+   many tasks.
+3. Records are cut from each chunk and every field is decoded from Latin-1 with
+   built-in expressions (``substring``, trimming, number parsing).
 4. A file whose numeric fields do not all parse is rejected as a whole with an
    anti join against the (small) set of failing paths.
 
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threatscape.functions.expressions import let
 from threatscape.sources.exports import RANGE_COLUMNS
 
 # dBASE field names (lower-cased) that feed each conformed column.
@@ -173,7 +174,7 @@ def _field(name: str) -> Column:
 
 
 def _raw_text(rec: Column, offset: Column, length: Column) -> Column:
-    return F.substring(rec, offset + 1, length)
+    return F.decode(F.substring(rec, offset + 1, length), "ISO-8859-1")
 
 
 # Fields are padded with many spaces. Taking those off first is quick; a set of characters is
@@ -218,8 +219,7 @@ def decoded_records(layouts: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECOR
     Columns: path, the conformed range columns, and ``bad`` (a numeric field of the
     record does not parse, which makes the whole file unreadable).
 
-    Records are cut with one native regular-expression pass per chunk, so no
-    output row carries the file or chunk it was cut from.
+    No output row carries the file or chunk it was cut from.
     """
     targets = [name for name, _ in RANGE_COLUMNS if name != "source_file"]
     layout_cols = []
@@ -239,20 +239,27 @@ def decoded_records(layouts: DataFrame, chunk_records: int = DEFAULT_CHUNK_RECOR
         F.col("hdr.record_len").alias("rl"))
     lay_names = [f"lay_{name}" for name in targets]
 
-    # The data section as Latin-1 text: one character per byte, so character
-    # positions are byte positions and text fields come out already decoded.
-    data = F.decode(F.substring(F.col("content"), (F.col("hl") + 1).cast("int"),
-                                (F.col("n") * F.col("rl")).cast("int")), "ISO-8859-1")
-    chunk_pattern = F.concat(F.lit("(?s).{1,"), (F.lit(chunk_records) * F.col("rl")).cast("string"), F.lit("}"))
-    record_pattern = F.concat(F.lit("(?s).{"), F.col("rl").cast("string"), F.lit("}"))
+    # Bytes are cut by position, which copies only the part asked for; in text, every
+    # character before it would have to be passed over.  Reading a binary column copies it
+    # whole, so each is read once.
+    def cut(data: str, start: Column, size: Column, total: Column | None = None) -> Column:
+        """Pieces of ``size`` bytes from ``start`` on, of ``total`` bytes or all that follow; the last may be shorter."""
+        def pieces(whole: Column) -> Column:
+            end = F.length(whole) if total is None else start + total
+            starts = F.when(end > start, F.sequence(start, end - 1, size)).otherwise(F.array().cast("array<bigint>"))
+            return F.transform(starts, lambda at: F.substring(whole, (at + 1).cast("int"), F.least(size, end - at).cast("int")))
+
+        return let(F.col(data), pieces)
+
+    start, length = F.col("hl").cast("long"), F.col("rl").cast("long")
     chunks = (per_file
               .select("path", *lay_names, "num_fields", "rl",
-                      F.posexplode(F.regexp_extract_all(data, chunk_pattern, 0)).alias("chunk", "text"))
+                      F.posexplode(cut("content", start, chunk_records * length, F.col("n") * length)).alias("chunk", "data"))
               .repartition("path", "chunk"))
     records = (chunks
                .select("path", *lay_names, "num_fields",
-                       F.explode(F.regexp_extract_all(F.col("text"), record_pattern, 0)).alias("rec"))
-               .where(F.substring(F.col("rec"), 1, 1) == " "))
+                       F.explode(cut("data", F.lit(0).cast("long"), length)).alias("rec"))
+               .where(F.substring(F.col("rec"), 1, 1) == F.lit(b" ")))
 
     bad = _numeric_bad(F.transform(
         F.col("num_fields"), lambda f: _numeric_text(_raw_text(F.col("rec"), f["offset"], f["length"]))))
