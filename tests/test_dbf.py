@@ -97,3 +97,20 @@ def test_read_range_tree(spark):
     assert sorted(r.path for r in tree.collect()) == ["BIRDS/a.dbf", "BIRDS/a.prj", "backup/a.dbf"]
     records, rejects = ingest_range_files(tree)
     assert records.count() == 8 and rejects.count() == 0
+
+
+def test_batch_is_decoded_once(spark, tmp_path):
+    from threatscape.streaming.ranges import ingested_records, ingested_rejects, write_batch
+
+    bad_number = make_dbf(FIELDS, [("1", "Xus", "1", "LC", "t", "12,5x", "2001")])
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(content):
+        reads.add(1)
+        return content
+
+    files = files_df(spark, [("a/GOOD.dbf", make_dbf(FIELDS, GOOD)), ("a/badnum.dbf", bad_number)])
+    write_batch(str(tmp_path))(files.withColumn("content", F.udf(read, "binary")("content")), 0)
+    assert ingested_records(spark, str(tmp_path)).count() == 4
+    assert [r.path for r in ingested_rejects(spark, str(tmp_path)).collect()] == ["a/badnum.dbf"]
+    assert reads.value <= 4  # each file once for its records and once for its header

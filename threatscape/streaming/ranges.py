@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatscape.sources.dbf import ingest_range_files
+from threatscape.sources.dbf import decode_range_files, split_decoded
 from threatscape.sources.exports import RANGE_COLUMNS
 
 # The file source would otherwise skip files a week older than the newest one seen,
@@ -39,12 +39,18 @@ def range_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int
 
 
 def write_batch(output: str):
-    """A ``foreachBatch`` function that decodes one batch of files idempotently."""
+    """A ``foreachBatch`` function that decodes one batch of files idempotently.
+
+    Records and rejects both come from the same decoded rows, which are kept meanwhile.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records, rejects = ingest_range_files(batch)
+        found, unreadable = decode_range_files(batch)
+        found.persist()
+        records, rejects = split_decoded(found, unreadable)
         records.select(*[n for n, _ in RANGE_COLUMNS]).write.mode("overwrite").parquet(
             f"{output}/records/batch_id={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{output}/rejects/batch_id={batch_id}")
+        found.unpersist()
     return handle
 
 
